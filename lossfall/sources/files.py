@@ -46,12 +46,14 @@ def read_dated_snapshots(spark: SparkSession, paths: list[str], schema: StructTy
                          date_pattern: str = r"(\d{4}-\d{2}-\d{2})") -> DataFrame:
     """Stack dated CSV files (one per snapshot) into one table with ``file_date``.
 
-    The date is taken from each file's name, as written by the planning system
-    (``..._2025-05-20.csv``); this is one multi-path scan, not a union of scans.
+    The date is taken from each file's path, as named by the planning system
+    (``..._2025-05-20.csv``); this is one multi-path scan, not a union of scans. A path
+    without a readable date gives a NULL ``file_date``.
     """
     df = spark.read.schema(schema).option("header", True).csv(paths)
-    name = F.col("_metadata.file_name")
-    return df.withColumn("file_date", F.to_date(F.regexp_extract(name, date_pattern, 1)))
+    path = F.col("_metadata.file_path")
+    return df.withColumn("file_date",
+                         F.try_to_date(F.regexp_extract(path, date_pattern, 1), "yyyy-MM-dd"))
 
 
 def with_snapshot_date(df: DataFrame, text_column: str = "reco_date") -> DataFrame:
