@@ -124,38 +124,47 @@ def recent_units(fulfill_units: DataFrame, week: ReportWeek) -> DataFrame:
         since=week.depth_after + dt.timedelta(days=1), until=week.end)
 
 
+def _as_is(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 def waterfall_parts(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEPTH_LIMIT,
-                    units: DataFrame | None = None) -> WaterfallParts:
+                    units: DataFrame | None = None, keep=_as_is) -> WaterfallParts:
     """Build every intermediate table of the waterfall for ``week``.
 
     The unit feed is deduplicated once; the four-week depth window and the report week's
     lane-day table both come from that one table. Pass ``units`` (one shipped unit per row,
     as :func:`recent_units` returns, possibly covering more dates) to reuse a materialised one.
+
+    ``keep(df, name)`` is applied to the tables that several branches read (products, lane
+    days, gated lanes, lead times, horizon, order lines). By default they stay lazy; a job can
+    pass a function that writes each one to a table of its run, which keeps every plan small
+    and cuts the lineage at the grain boundaries.
     """
-    products = latest_products(inputs.products)
+    products = keep(latest_products(inputs.products), "products")
     if units is None:
         recent = recent_units(inputs.fulfill_units, week)
     else:
         recent = units.where(F.col("reserve_date").between(
             F.lit(week.depth_after + dt.timedelta(days=1)), F.lit(week.end)))
-    day_lanes = unit_ops.day_lanes_of(recent, week.start, week.end)
+    day_lanes = keep(unit_ops.day_lanes_of(recent, week.start, week.end), "day_lanes")
     lanes = unit_ops.lane_units(day_lanes)
     pairs = unit_ops.pair_units(lanes)
     lane_map = lanes_ops.destination_lanes(inputs.pincodes)
     serviceability = lanes_ops.destination_serviceability(inputs.pincodes)
     candidates = lanes_ops.candidate_lanes(pairs, lane_map)
-    gated = placement.placement_gates(candidates, products, inputs.product_fc_policy,
-                                      inputs.brand_gates)
+    gated = keep(placement.placement_gates(candidates, products, inputs.product_fc_policy,
+                                           inputs.brand_gates), "gated")
     shares = placement.placement_shares(gated)
     reasons = placement.blocking_reason(gated)
     structural = placement.structural_losses(pairs, serviceability, reasons)
     allocated = placement.allocate_loss(pairs, shares)
 
-    lead_times = supply.policy_lead_time(inputs.product_fc_policy, products,
-                                         inputs.category_policy)
+    lead_times = keep(supply.policy_lead_time(inputs.product_fc_policy, products,
+                                              inputs.category_policy), "lead_times")
     snapshots = supply.reco_snapshots(inputs.reco_snapshots)
-    horizon = supply.horizon_forecast(lead_times, snapshots, week)
-    lines = supply.purchase_order_lines(inputs.purchase_orders)
+    horizon = keep(supply.horizon_forecast(lead_times, snapshots, week), "horizon")
+    lines = keep(supply.purchase_order_lines(inputs.purchase_orders), "po_lines")
     return WaterfallParts(
         week=week, units=recent, day_lanes=day_lanes, lanes=lanes, pairs=pairs,
         products=products, serviceability=serviceability, candidates=candidates, gated=gated,
@@ -206,9 +215,10 @@ def exclusion_flags(products_raw: DataFrame) -> DataFrame:
 
 
 def cascaded_losses(parts: WaterfallParts, products_raw: DataFrame,
-                    clamp_caps: bool = False) -> DataFrame:
+                    clamp_caps: bool = False, keep=_as_is) -> DataFrame:
     """The seven cascade buckets per product x destination x FC."""
     fc_caps, product_caps = evidence_caps(parts, exclusion_flags(products_raw))
+    fc_caps, product_caps = keep(fc_caps, "fc_caps"), keep(product_caps, "product_caps")
     rows = (parts.allocated
             .join(fc_caps, ["product_id", "fc"], "left")
             .join(product_caps, "product_id", "left"))
@@ -216,14 +226,15 @@ def cascaded_losses(parts: WaterfallParts, products_raw: DataFrame,
 
 
 def waterfall_detail(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEPTH_LIMIT,
-                     clamp_caps: bool = False, parts: WaterfallParts | None = None) -> DataFrame:
+                     clamp_caps: bool = False, parts: WaterfallParts | None = None,
+                     keep=_as_is) -> DataFrame:
     """One row per product and destination sold in ``week``: units, twelve buckets, residual.
 
     Product attributes come from the product's latest dimension row; the destination zone and
     local-FC label from the pincode map.
     """
-    parts = parts or waterfall_parts(inputs, week, limit)
-    cascaded = cascaded_losses(parts, inputs.products, clamp_caps)
+    parts = parts or waterfall_parts(inputs, week, limit, keep=keep)
+    cascaded = keep(cascaded_losses(parts, inputs.products, clamp_caps, keep), "cascaded")
     pair = ["product_id", "dest_pincode"]
     per_pair_cascade = cascaded.groupBy(*pair).agg(*[F.sum(b).alias(b) for b in CASCADE_BUCKETS])
     structural = parts.structural.select(*pair, *[F.col(b).cast("double") for b in STRUCTURAL_BUCKETS])

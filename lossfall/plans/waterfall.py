@@ -24,7 +24,7 @@ from lossfall.operators.dims import latest_products
 from lossfall.operators.waterfall import (
     WaterfallInputs, recent_units, waterfall_by_bu, waterfall_detail, waterfall_parts, waterfall_percent,
 )
-from lossfall.session import run_folder, work_root
+from lossfall.session import run_folder
 from lossfall.sources.files import read_csv, write_csv, write_parquet
 from lossfall.sources.tables import Tables
 
@@ -146,14 +146,32 @@ def weekly_ndoh(spark: SparkSession, folder: str) -> DataFrame:
 
 def _detail(spark: SparkSession, folder: str, week: ReportWeek, limit: int = 30,
             clamp_caps: bool = False, units: DataFrame | None = None) -> DataFrame:
+    """The week's detail, with its shared intermediate tables written to this run's folder.
+
+    The deduplicated units of the four weeks feed a dozen branches; writing them once runs the
+    one shuffle of the unit feed once. The other kept tables (products, lane days, gated lanes,
+    lead times, horizon, order lines, caps, cascade) are written at their own grain, so every
+    plan stays small and a lost executor never sends Spark back to the raw feed.
+    """
     inputs = WaterfallInputs.from_tables(Tables(spark, folder))
+    run = run_folder(spark, "waterfall")
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return materialised(spark, df, name, run)
+
     if units is None:
-        # The deduplicated units of the four weeks feed a dozen branches; checkpointing them
-        # runs the one shuffle of the unit feed once and cuts the lineage after it.
-        work_root(spark)
-        units = recent_units(inputs.fulfill_units, week).checkpoint()
-    parts = waterfall_parts(inputs, week, limit, units=units)
-    return waterfall_detail(inputs, week, limit, clamp_caps, parts=parts)
+        units = keep(recent_units(inputs.fulfill_units, week), "units")
+    parts = waterfall_parts(inputs, week, limit, units=units, keep=keep)
+    return waterfall_detail(inputs, week, limit, clamp_caps, parts=parts, keep=keep)
+
+
+def materialised(spark: SparkSession, df: DataFrame, name: str, run: str | None = None
+                 ) -> DataFrame:
+    """``df`` written as a Parquet table ``name`` in a run folder and read back."""
+    path = os.path.join(run or run_folder(spark, name), name)
+    schema = df.schema
+    write_parquet(df, path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
