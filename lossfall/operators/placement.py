@@ -116,6 +116,22 @@ def structural_losses(pairs: DataFrame, serviceability: DataFrame,
         booked("u2s").alias("u2s_loss"))
 
 
+def unblocked_pair_units(lanes: DataFrame, gated: DataFrame) -> DataFrame:
+    """Pair totals leaving out units shipped from a candidate FC where the product is blocked.
+
+    ``lanes`` holds units per product, destination and source FC; a lane is left out when its
+    source FC is one of the pair's candidate FCs and fails a gate there. Lanes from FCs that
+    are not candidates (national sources) still count. This is the optional, stricter base for
+    :func:`allocate_loss`: loss the pair would have had anyway from a blocked regional FC is
+    not spread over its placeable FCs.
+    """
+    blocked = gated.where(~F.col("placeable")).select("product_id", "dest_pincode", "fc")
+    kept = lanes.join(blocked, ["product_id", "dest_pincode", "fc"], "left_anti")
+    return (kept.groupBy("product_id", "dest_pincode")
+            .agg(F.sum("units").alias("units"), F.sum("regional_units").alias("regional_units"),
+                 F.sum("national_units").alias("national_units")))
+
+
 def allocate_loss(pairs: DataFrame, shares: DataFrame) -> DataFrame:
     """Split each placeable pair's national units equally over its placeable FCs.
 

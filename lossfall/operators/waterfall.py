@@ -129,7 +129,8 @@ def _as_is(df: DataFrame, name: str) -> DataFrame:
 
 
 def waterfall_parts(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEPTH_LIMIT,
-                    units: DataFrame | None = None, keep=_as_is) -> WaterfallParts:
+                    units: DataFrame | None = None, keep=_as_is,
+                    drop_blocked_sources: bool = False) -> WaterfallParts:
     """Build every intermediate table of the waterfall for ``week``.
 
     The unit feed is deduplicated once; the four-week depth window and the report week's
@@ -140,6 +141,10 @@ def waterfall_parts(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEPT
     days, gated lanes, lead times, horizon, order lines). By default they stay lazy; a job can
     pass a function that writes each one to a table of its run, which keeps every plan small
     and cuts the lineage at the grain boundaries.
+
+    With ``drop_blocked_sources`` the loss split over a pair's placeable FCs leaves out units
+    shipped from its blocked candidate FCs (see :func:`placement.unblocked_pair_units`); by
+    default it is the pair's whole national loss.
     """
     products = keep(latest_products(inputs.products), "products")
     if units is None:
@@ -158,7 +163,9 @@ def waterfall_parts(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEPT
     shares = placement.placement_shares(gated)
     reasons = placement.blocking_reason(gated)
     structural = placement.structural_losses(pairs, serviceability, reasons)
-    allocated = placement.allocate_loss(pairs, shares)
+    allocation_base = (placement.unblocked_pair_units(lanes, gated) if drop_blocked_sources
+                       else pairs)
+    allocated = placement.allocate_loss(allocation_base, shares)
 
     lead_times = keep(supply.policy_lead_time(inputs.product_fc_policy, products,
                                               inputs.category_policy), "lead_times")
@@ -227,13 +234,14 @@ def cascaded_losses(parts: WaterfallParts, products_raw: DataFrame,
 
 def waterfall_detail(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEPTH_LIMIT,
                      clamp_caps: bool = False, parts: WaterfallParts | None = None,
-                     keep=_as_is) -> DataFrame:
+                     keep=_as_is, drop_blocked_sources: bool = False) -> DataFrame:
     """One row per product and destination sold in ``week``: units, twelve buckets, residual.
 
     Product attributes come from the product's latest dimension row; the destination zone and
     local-FC label from the pincode map.
     """
-    parts = parts or waterfall_parts(inputs, week, limit, keep=keep)
+    parts = parts or waterfall_parts(inputs, week, limit, keep=keep,
+                                     drop_blocked_sources=drop_blocked_sources)
     cascaded = keep(cascaded_losses(parts, inputs.products, clamp_caps, keep), "cascaded")
     pair = ["product_id", "dest_pincode"]
     per_pair_cascade = cascaded.groupBy(*pair).agg(*[F.sum(b).alias(b) for b in CASCADE_BUCKETS])

@@ -90,8 +90,11 @@ def structural_losses(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
     return _parts(spark, folder, as_of).structural
 
 
-def allocate_loss(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _parts(spark, folder, as_of).allocated
+def allocate_loss(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                  drop_blocked_sources: bool = False) -> DataFrame:
+    inputs = WaterfallInputs.from_tables(Tables(spark, folder))
+    return waterfall_parts(inputs, report_week(as_of),
+                           drop_blocked_sources=drop_blocked_sources).allocated
 
 
 # Evidence ------------------------------------------------------------------------------------
@@ -145,7 +148,8 @@ def weekly_ndoh(spark: SparkSession, folder: str) -> DataFrame:
 # The waterfall -------------------------------------------------------------------------------
 
 def _detail(spark: SparkSession, folder: str, week: ReportWeek, limit: int = 30,
-            clamp_caps: bool = False, units: DataFrame | None = None) -> DataFrame:
+            clamp_caps: bool = False, units: DataFrame | None = None,
+            drop_blocked_sources: bool = False) -> DataFrame:
     """The week's detail, with its shared intermediate tables written to this run's folder.
 
     The deduplicated units of the four weeks feed a dozen branches; writing them once runs the
@@ -161,7 +165,8 @@ def _detail(spark: SparkSession, folder: str, week: ReportWeek, limit: int = 30,
 
     if units is None:
         units = keep(recent_units(inputs.fulfill_units, week), "units")
-    parts = waterfall_parts(inputs, week, limit, units=units, keep=keep)
+    parts = waterfall_parts(inputs, week, limit, units=units, keep=keep,
+                            drop_blocked_sources=drop_blocked_sources)
     return waterfall_detail(inputs, week, limit, clamp_caps, parts=parts, keep=keep)
 
 
@@ -183,11 +188,17 @@ def _written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[s
 
 def loss_waterfall_weekly(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                           out: str | None = None, limit: int = 30,
-                          clamp_caps: bool = False) -> DataFrame:
-    """The week's waterfall detail, written as CSV under ``out`` partitioned by week end."""
+                          clamp_caps: bool = False, drop_blocked_sources: bool = False
+                          ) -> DataFrame:
+    """The week's waterfall detail, written as CSV under ``out`` partitioned by week end.
+
+    ``drop_blocked_sources`` leaves units shipped from a pair's blocked candidate FCs out of
+    the loss split over its placeable FCs.
+    """
     week = report_week(as_of)
     out = out or run_folder(spark, "loss_waterfall_weekly")
-    detail = _detail(spark, folder, week, limit, clamp_caps)
+    detail = _detail(spark, folder, week, limit, clamp_caps,
+                     drop_blocked_sources=drop_blocked_sources)
     return _written(spark, detail, os.path.join(out, "detail"), ["week_end"])
 
 

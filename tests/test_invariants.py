@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,28 @@ def test_percentages(spark, small_tables):
     pct = jobs.waterfall_percent_report(spark, small_tables).collect()
     for row in pct:
         assert row["regional_units_pct"] + row["national_units_pct"] == pytest.approx(100, abs=0.02)
+
+
+def test_allocations_without_blocked_sources(spark, data_root):
+    """With the option on, each pair splits only units not shipped from a blocked candidate FC.
+
+    The sf0.01 tables hold pairs with sales from blocked candidate FCs, so the option matters.
+    """
+    small_tables = os.path.join(data_root, "sf0.01")
+    allocated = jobs.allocate_loss(spark, small_tables, drop_blocked_sources=True)
+    got = {(r["product_id"], r["dest_pincode"]): r["a"] for r in
+           allocated.groupBy("product_id", "dest_pincode").agg(F.sum("allocated_loss").alias("a"))
+           .collect()}
+    blocked = {(r["product_id"], r["dest_pincode"], r["fc"])
+               for r in jobs.placement_gates(spark, small_tables).collect() if not r["placeable"]}
+    placeable_pairs = {(r["product_id"], r["dest_pincode"])
+                       for r in jobs.placement_shares(spark, small_tables).collect()}
+    expected = {}
+    for r in jobs.weekly_lane_units(spark, small_tables).collect():
+        pair = (r["product_id"], r["dest_pincode"])
+        if pair in placeable_pairs and (*pair, r["fc"]) not in blocked:
+            expected[pair] = expected.get(pair, 0) + r["national_units"]
+    assert got.keys() == expected.keys()
+    assert all(abs(got[p] - expected[p]) < 1e-6 for p in got)
+    whole = jobs.allocate_loss(spark, small_tables).agg(F.sum("allocated_loss")).first()[0]
+    assert sum(got.values()) < whole - 1e-6
