@@ -44,6 +44,21 @@ def shipped_units(reports: DataFrame, columns: list[str], since: dt.date | None
     return units
 
 
+def shipped_units_from_state(states: DataFrame, since: dt.date, until: dt.date) -> DataFrame:
+    """:func:`shipped_units` read from a current-state table instead of the report feed.
+
+    The state table already holds one row per unit (its latest report), so this is a scan and
+    a filter with no shuffle; the reserve-time bounds are plain comparisons on the stored
+    column and reach the Parquet scan as pushed filters.
+    """
+    lower = F.lit(f"{since.isoformat()} 00:00:00").cast("timestamp_ntz")
+    upper = F.lit(f"{(until + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    return (states.where((F.col("reserve_ts") >= lower) & (F.col("reserve_ts") < upper))
+            .where(is_shipped(F.col("status")))
+            .select("unit_id", *LANE_COLUMNS, "seller_id", "reserve_ts", "status",
+                    F.to_date("reserve_ts").alias("reserve_date")))
+
+
 def day_lanes_of(units: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Units of ``[start, end]`` per product, destination, source FC and reserve day.
 

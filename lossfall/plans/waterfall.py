@@ -24,6 +24,7 @@ from lossfall.operators.dims import latest_products
 from lossfall.operators.waterfall import (
     WaterfallInputs, recent_units, waterfall_by_bu, waterfall_detail, waterfall_parts, waterfall_percent,
 )
+from lossfall.plans.ingest import current_state
 from lossfall.session import run_folder
 from lossfall.sources.files import read_csv, write_csv, write_parquet
 from lossfall.sources.tables import Tables
@@ -186,28 +187,47 @@ def _written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[s
     return read_csv(spark, path, schema).select(*columns)
 
 
+def _state_units(spark: SparkSession, unit_state: str | None, week: ReportWeek
+                 ) -> DataFrame | None:
+    """The four weeks' shipped units from a unit-state table, or None without one."""
+    if unit_state is None:
+        return None
+    states = current_state(spark, unit_state)
+    if states is None:
+        raise ValueError(f"no committed version in {unit_state}")
+    return unit_ops.shipped_units_from_state(
+        states, week.depth_after + dt.timedelta(days=1), week.end)
+
+
 def loss_waterfall_weekly(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                           out: str | None = None, limit: int = 30,
-                          clamp_caps: bool = False, drop_blocked_sources: bool = False
-                          ) -> DataFrame:
+                          clamp_caps: bool = False, drop_blocked_sources: bool = False,
+                          unit_state: str | None = None) -> DataFrame:
     """The week's waterfall detail, written as CSV under ``out`` partitioned by week end.
 
     ``drop_blocked_sources`` leaves units shipped from a pair's blocked candidate FCs out of
-    the loss split over its placeable FCs.
+    the loss split over its placeable FCs. ``unit_state`` names a current-state table kept by
+    :func:`lossfall.plans.ingest.upsert_unit_states`; the week's units are then read from it
+    (one row per unit, no shuffle) instead of deduplicating the whole report feed.
     """
     week = report_week(as_of)
     out = out or run_folder(spark, "loss_waterfall_weekly")
     detail = _detail(spark, folder, week, limit, clamp_caps,
+                     units=_state_units(spark, unit_state, week),
                      drop_blocked_sources=drop_blocked_sources)
     return _written(spark, detail, os.path.join(out, "detail"), ["week_end"])
 
 
 def waterfall_bu_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
-                         out: str | None = None) -> DataFrame:
-    """Per business unit totals of the week, written as a week-stamped CSV folder."""
+                         out: str | None = None, unit_state: str | None = None) -> DataFrame:
+    """Per business unit totals of the week, written as a week-stamped CSV folder.
+
+    ``unit_state`` is as in :func:`loss_waterfall_weekly`.
+    """
     week = report_week(as_of)
     out = out or run_folder(spark, "waterfall_bu_summary")
-    summary = waterfall_by_bu(_detail(spark, folder, week))
+    summary = waterfall_by_bu(_detail(spark, folder, week,
+                                      units=_state_units(spark, unit_state, week)))
     return _written(spark, summary, os.path.join(out, "summary"), ["week_end"])
 
 
