@@ -122,7 +122,9 @@ def live_regional_share(stream: DataFrame, pincodes: DataFrame, allowance_days:
     counted = (marked.withColumn("event_ts", event.cast("timestamp"))
                .withWatermark("event_ts", f"{allowance_days + 1} days")
                .where(_above_watermark(F.col("counted") == 1)))
-    counted = counted.join(F.broadcast(zones), "dest_pincode", "left")
+    # No broadcast hint: Spark broadcasts the zone map only while its size estimate stays under
+    # the broadcast threshold, and shuffles both sides otherwise.
+    counted = counted.join(zones, "dest_pincode", "left")
     regional = is_regional(F.col("movement_type")).cast("long")
     counts = (counted.groupBy("event_ts", "zone")
               .agg(F.count(F.lit(1)).alias("units"), F.sum(regional).alias("regional_units")))
