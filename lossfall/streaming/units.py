@@ -36,17 +36,41 @@ def read_unit_stream(spark: SparkSession, path: str, files_per_batch: int | None
     return reader.parquet(path)
 
 
+def _earlier(best: pd.DataFrame | None, rows: pd.DataFrame) -> pd.DataFrame | None:
+    """The row with the smallest ``ingest_ts`` of ``best`` and ``rows``; earlier rows win ties."""
+    if not len(rows):
+        return best
+    candidate = rows.sort_values("ingest_ts", kind="stable").head(1)
+    if best is None or candidate["ingest_ts"].iloc[0] < best["ingest_ts"].iloc[0]:
+        return candidate
+    return best
+
+
+def _later(best: pd.DataFrame | None, rows: pd.DataFrame) -> pd.DataFrame | None:
+    """The row with the greatest ``ingest_ts`` of ``best`` and ``rows``; later rows win ties."""
+    if not len(rows):
+        return best
+    candidate = rows.sort_values("ingest_ts", kind="stable").tail(1)
+    if best is None or candidate["ingest_ts"].iloc[0] >= best["ingest_ts"].iloc[0]:
+        return candidate
+    return best
+
+
+# A unit's rows reach these functions as Arrow-sized chunks. Each chunk is reduced to the row
+# it could contribute before the next one is read, so a unit with very many reports (or copies
+# of one report) never has to fit in one pandas frame.
+
 def _first_report(key, batches: Iterator[pd.DataFrame], state: GroupState):
     """Emit a unit's earliest report the first time the unit is seen, then remember it."""
     if state.exists:
         for _ in batches:
             pass
         return
-    frames = [b for b in batches if len(b)]
-    if not frames:
+    first = None
+    for chunk in batches:
+        first = _earlier(first, chunk)
+    if first is None:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.sort_values("ingest_ts", kind="stable").head(1)
     state.update((True,))
     yield first
 
@@ -85,17 +109,18 @@ def _first_on_time(key, batches: Iterator[pd.DataFrame], state: GroupState):
     The clock row (``counted`` 0) carries the latest arrival time of the unit's reports in the
     batch, so late reports still move the downstream watermark forward.
     """
-    frames = [b for b in batches if len(b)]
-    if not frames:
+    counted_before = state.exists
+    clock = first_on_time = None
+    for chunk in batches:
+        clock = _later(clock, chunk)
+        if not counted_before:
+            first_on_time = _earlier(first_on_time, chunk[chunk["ingest_ts"] < chunk["deadline"]])
+    if clock is None:
         return
-    rows = pd.concat(frames, ignore_index=True)
-    clock = rows.sort_values("ingest_ts", kind="stable").tail(1).assign(counted=0)
-    out = [clock]
-    if not state.exists:
-        on_time = rows[rows["ingest_ts"] < rows["deadline"]]
-        if len(on_time):
-            out.append(on_time.sort_values("ingest_ts", kind="stable").head(1).assign(counted=1))
-            state.update((True,))
+    out = [clock.assign(counted=0)]
+    if first_on_time is not None:
+        out.append(first_on_time.assign(counted=1))
+        state.update((True,))
     yield pd.concat(out, ignore_index=True)
 
 

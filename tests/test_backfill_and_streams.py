@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from lossfall.functions.dates import report_week
@@ -114,3 +115,40 @@ def test_approx_sla_quantiles_rank_bounds(spark, small_tables):
             hi = sum(v <= got for v in values)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (key, q)
+
+
+class _State:
+    """A stand-in for Spark's group state in direct calls of the stream functions."""
+
+    def __init__(self, exists=False):
+        self.exists = exists
+        self.value = None
+
+    def update(self, value):
+        self.exists, self.value = True, value
+
+
+def test_stream_functions_reduce_chunks_like_the_whole_group():
+    """Many small chunks with tied report times give the rows the whole group would give."""
+    base = dt.datetime(2025, 5, 5)
+    # Made-up reports of one unit: repeated copies, ties in ingest_ts, late and on-time rows.
+    times = [5, 3, 3, 9, 3, 12, 12, 7, 1, 1, 14, 12]
+    rows = pd.DataFrame({
+        "unit_id": [1] * len(times),
+        "tag": list(range(len(times))),
+        "ingest_ts": [base + dt.timedelta(hours=h) for h in times],
+        "deadline": [base + dt.timedelta(hours=6)] * len(times),
+    })
+    whole = rows.sort_values("ingest_ts", kind="stable")
+    for size in (1, 2, 5, len(rows)):
+        chunks = [rows.iloc[i:i + size] for i in range(0, len(rows), size)]
+        first = list(streams._first_report((1,), iter(chunks), _State()))
+        assert first[0]["tag"].tolist() == whole.head(1)["tag"].tolist()
+        state = _State()
+        out = list(streams._first_on_time((1,), iter(chunks), state))[0]
+        on_time = whole[whole["ingest_ts"] < whole["deadline"]].head(1)
+        assert out["tag"].tolist() == [whole.tail(1)["tag"].iloc[0], on_time["tag"].iloc[0]]
+        assert out["counted"].tolist() == [0, 1] and state.exists
+        again = list(streams._first_on_time((1,), iter(chunks), _State(exists=True)))[0]
+        assert again["counted"].tolist() == [0]
+        assert list(streams._first_report((1,), iter(chunks), _State(exists=True))) == []
