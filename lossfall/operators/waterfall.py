@@ -234,11 +234,13 @@ def cascaded_losses(parts: WaterfallParts, products_raw: DataFrame,
 
 def waterfall_detail(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEPTH_LIMIT,
                      clamp_caps: bool = False, parts: WaterfallParts | None = None,
-                     keep=_as_is, drop_blocked_sources: bool = False) -> DataFrame:
+                     keep=_as_is, drop_blocked_sources: bool = False,
+                     enrich: bool = True) -> DataFrame:
     """One row per product and destination sold in ``week``: units, twelve buckets, residual.
 
-    Product attributes come from the product's latest dimension row; the destination zone and
-    local-FC label from the pincode map.
+    Product attributes come from the product's latest dimension row. With ``enrich`` the row
+    also gets the product title and, from the pincode map, the destination zone and local-FC
+    label; totals per business unit do not need them and skip that join.
     """
     parts = parts or waterfall_parts(inputs, week, limit, keep=keep,
                                      drop_blocked_sources=drop_blocked_sources)
@@ -254,13 +256,15 @@ def waterfall_detail(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEP
         *[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in measures])
 
     low = parts.low_depth.select("product_id", F.lit(True).alias("is_low"))
-    labels = lanes_ops.destination_labels(inputs.pincodes).select(
-        F.col("pincode").alias("dest_pincode"), F.col("zone").alias("dest_zone"), "local_fcs")
+    enrichment = ["title", "dest_zone", "local_fcs"] if enrich else []
     detail = (combined
-              .join(parts.products.select("product_id", *PRODUCT_COLUMNS, "title"),
+              .join(parts.products.select("product_id", *PRODUCT_COLUMNS, *enrichment[:1]),
                     "product_id", "left")
-              .join(low, "product_id", "left")
-              .join(labels, "dest_pincode", "left"))
+              .join(low, "product_id", "left"))
+    if enrich:
+        labels = lanes_ops.destination_labels(inputs.pincodes).select(
+            F.col("pincode").alias("dest_pincode"), F.col("zone").alias("dest_zone"), "local_fcs")
+        detail = detail.join(labels, "dest_pincode", "left")
 
     nat = F.col("national_units").cast("double")
     low_depth = F.when(F.col("is_low").isNotNull(),
@@ -276,7 +280,7 @@ def waterfall_detail(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEP
     return detail.select(
         *pair, *[F.col(m).cast("long").alias(m) for m in UNIT_MEASURES],
         *[F.col(b).cast("double").alias(b) for b in BUCKETS], "residual",
-        *PRODUCT_COLUMNS, "title", "dest_zone", "local_fcs",
+        *PRODUCT_COLUMNS, *enrichment,
         F.lit(week.start).alias("week_start"), F.lit(week.end).alias("week_end"))
 
 

@@ -92,7 +92,7 @@ def structural_losses(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 
 
 def allocate_loss(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
-                  drop_blocked_sources: bool = False) -> DataFrame:
+                  drop_blocked_sources: bool = False, enrich: bool = True) -> DataFrame:
     inputs = WaterfallInputs.from_tables(Tables(spark, folder))
     return waterfall_parts(inputs, report_week(as_of),
                            drop_blocked_sources=drop_blocked_sources).allocated
@@ -150,7 +150,7 @@ def weekly_ndoh(spark: SparkSession, folder: str) -> DataFrame:
 
 def _detail(spark: SparkSession, folder: str, week: ReportWeek, limit: int = 30,
             clamp_caps: bool = False, units: DataFrame | None = None,
-            drop_blocked_sources: bool = False) -> DataFrame:
+            drop_blocked_sources: bool = False, enrich: bool = True) -> DataFrame:
     """The week's detail, with its shared intermediate tables written to this run's folder.
 
     The deduplicated units of the four weeks feed a dozen branches; writing them once runs the
@@ -168,7 +168,8 @@ def _detail(spark: SparkSession, folder: str, week: ReportWeek, limit: int = 30,
         units = keep(recent_units(inputs.fulfill_units, week), "units")
     parts = waterfall_parts(inputs, week, limit, units=units, keep=keep,
                             drop_blocked_sources=drop_blocked_sources)
-    return waterfall_detail(inputs, week, limit, clamp_caps, parts=parts, keep=keep)
+    return waterfall_detail(inputs, week, limit, clamp_caps, parts=parts, keep=keep,
+                            enrich=enrich)
 
 
 def materialised(spark: SparkSession, df: DataFrame, name: str, run: str | None = None
@@ -226,14 +227,15 @@ def waterfall_bu_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     """
     week = report_week(as_of)
     out = out or run_folder(spark, "waterfall_bu_summary")
-    summary = waterfall_by_bu(_detail(spark, folder, week,
+    summary = waterfall_by_bu(_detail(spark, folder, week, enrich=False,
                                       units=_state_units(spark, unit_state, week)))
     return _written(spark, summary, os.path.join(out, "summary"), ["week_end"])
 
 
 def waterfall_percent_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per business unit measures as percentages of regional plus national units."""
-    return waterfall_percent(waterfall_by_bu(_detail(spark, folder, report_week(as_of))))
+    return waterfall_percent(waterfall_by_bu(_detail(spark, folder, report_week(as_of),
+                                                     enrich=False)))
 
 
 LEDGER_SCHEMA = "week_end date, attempt string"
