@@ -71,8 +71,9 @@ class ChunkEncoder:
     def encode(self, text: str) -> bytes:
         chunks = CHUNK.findall(text)
         known = self.known
-        for chunk in set(chunks) - known.keys():
-            known[chunk] = self.encode_chunk(chunk)
+        for chunk in set(chunks):
+            if chunk not in known:
+                known[chunk] = self.encode_chunk(chunk)
         ids = b"".join(map(known.__getitem__, chunks))
         if len(known) > REMEMBERED:
             known.clear()
