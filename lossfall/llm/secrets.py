@@ -52,7 +52,7 @@ def name_weight(name: str) -> float:
 
 def literal_weight(literal: str) -> float:
     """How much a literal looks like a secret: length and kinds of characters, from 0 to 1."""
-    if len(literal) < SHORTEST or " " in literal or PLACEHOLDER.search(literal):
+    if len(literal) < SHORTEST or " " in literal or literal[-1] == ":" or PLACEHOLDER.search(literal):
         return 0.0
     kinds = sum(bool(re.search(kind, literal)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return 0.0 if literal.isalpha() and kinds < 2 else min(1.0, 0.3 + 0.2 * kinds + len(literal) / 100)
