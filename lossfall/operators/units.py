@@ -32,8 +32,13 @@ def shipped_units(reports: DataFrame, columns: list[str], since: dt.date | None
                   until: dt.date | None = None) -> DataFrame:
     """Latest report of every unit that is not cancelled, with ``reserve_date`` added.
 
-    ``since`` and ``until`` bound the reserve date of the latest report, both inclusive.
+    ``since`` and ``until`` bound the reserve date of the latest report, both inclusive. With
+    ``since``, reports that arrived and were reserved before it are left out at the scan: they could
+    only matter for a unit that was reported before its reservation and then moved to an earlier one.
     """
+    if since is not None:
+        start = F.lit(f"{since.isoformat()} 00:00:00").cast("timestamp_ntz")
+        reports = reports.where((F.col("ingest_ts") >= start) | (F.col("reserve_ts") >= start))
     needed = list(dict.fromkeys([*columns, "reserve_ts", "status"]))
     units = latest_reports(reports, needed).withColumn("reserve_date", F.to_date("reserve_ts"))
     units = units.where(is_shipped(F.col("status")))
