@@ -285,9 +285,11 @@ def waterfall_detail(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEP
 
 
 def waterfall_by_bu(detail: DataFrame) -> DataFrame:
-    """Regional units, national units, twelve buckets and residual per business unit."""
-    return (detail.where(F.col("bu").isNotNull())
-            .groupBy("week_start", "week_end", "bu")
+    """Regional units, national units, twelve buckets and residual per business unit.
+
+    Products without a business unit form a NULL group, so the summary adds up to the detail.
+    """
+    return (detail.groupBy("week_start", "week_end", "bu")
             .agg(*[F.sum(m).alias(m) for m in SUMMARY_MEASURES]))
 
 

@@ -11,17 +11,10 @@ from lossfall.operators import returns as ret
 from lossfall.operators import sales
 from lossfall.operators.dims import first_party_sellers
 from lossfall.session import run_folder
-from lossfall.sources.files import read_csv, write_csv
+from lossfall.sources.files import publish
 from lossfall.sources.tables import Tables
 
 
-def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a CSV folder with a header and read it back with its schema."""
-    columns, schema = df.columns, df.schema
-    write_csv(df, path)
-    return read_csv(spark, path, schema).select(*columns)
-
-
 # Sales -----------------------------------------------------------------------------------------
 
 def weekly_product_sales(spark: SparkSession, folder: str, start_key: int = 20250301,
@@ -32,7 +25,7 @@ def weekly_product_sales(spark: SparkSession, folder: str, start_key: int = 2025
     units = units.join(first_party_sellers(t.sellers), "seller_id", "left_semi")
     report = sales.weekly_sales(units, t.products)
     out = out or run_folder(spark, "weekly_product_sales")
-    return _written(spark, report, os.path.join(out, "sales"))
+    return publish(report, os.path.join(out, "sales"))
 
 
 def allowlist_weekly_sales(spark: SparkSession, folder: str, start_key: int = 20250301,
@@ -83,7 +76,7 @@ def offer_performance(spark: SparkSession, folder: str, week: int = 18,
     """First-party offer performance of one week, written as CSV."""
     report = ret.offer_performance(Tables(spark, folder).offer_sales, week)
     out = out or run_folder(spark, "offer_performance")
-    return _written(spark, report, os.path.join(out, "offers"))
+    return publish(report, os.path.join(out, "offers"))
 
 
 def offer_dates(spark: SparkSession, folder: str, week: int = 18,
@@ -111,7 +104,7 @@ def returns_by_sla(spark: SparkSession, folder: str, year: int = 2025, month: in
     """The per-SLA returns table, written as CSV."""
     report = ret.returns_by_sla(_extract(spark, folder, year, month))
     out = out or run_folder(spark, "returns_by_sla")
-    return _written(spark, report, os.path.join(out, "by_sla"))
+    return publish(report, os.path.join(out, "by_sla"))
 
 
 def rto_rate(spark: SparkSession, folder: str, year: int = 2025, month: int = 3) -> DataFrame:
@@ -123,7 +116,7 @@ def return_sla_model(spark: SparkSession, folder: str, year: int = 2025, month:
     """Per-segment line of returned value on SLA, coefficients written as CSV."""
     model = ret.return_sla_model(ret.returns_by_sla(_extract(spark, folder, year, month)))
     out = out or run_folder(spark, "return_sla_model")
-    return _written(spark, model, os.path.join(out, "model"))
+    return publish(model, os.path.join(out, "model"))
 
 
 def conversion_sla(spark: SparkSession, folder: str) -> DataFrame:

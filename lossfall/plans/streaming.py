@@ -12,14 +12,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lossfall.session import run_folder, ship_library
-from lossfall.sources.tables import Tables
+from lossfall.sources.schemas import FULFILL_UNITS
+from lossfall.sources.tables import Tables, table_path
 from lossfall.streaming import units as streams
 
 
+def _feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The unit feed as a stream, whether its table is a folder of part files or a single file.
+
+    A stream reads folders; a single file is streamed from the folder it lies in, by its name.
+    """
+    path = table_path(folder, "fulfill_units")
+    name = os.path.basename(path)
+    files = spark.read.schema(FULFILL_UNITS).parquet(path).inputFiles()
+    if any(os.path.basename(os.path.dirname(file)) == name for file in files):
+        return streams.read_unit_stream(spark, path)
+    return streams.read_unit_stream(spark, folder, file_name=name)
+
+
 def _run(spark: SparkSession, folder: str, name: str, build, out: str | None) -> DataFrame:
     ship_library(spark)
     out = out or run_folder(spark, name)
-    stream = streams.read_unit_stream(spark, folder, file_name="fulfill_units.parquet")
+    stream = _feed(spark, folder)
     frame = build(stream)
     schema = frame.schema
     table = os.path.join(out, "table")

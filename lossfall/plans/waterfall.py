@@ -26,7 +26,7 @@ from lossfall.operators.waterfall import (
 )
 from lossfall.plans.ingest import current_state
 from lossfall.session import run_folder
-from lossfall.sources.files import read_csv, write_csv, write_parquet
+from lossfall.sources.files import publish, write_parquet
 from lossfall.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2025, 6, 4)
@@ -181,13 +181,6 @@ def materialised(spark: SparkSession, df: DataFrame, name: str, run: str | None
     return spark.read.schema(schema).parquet(path)
 
 
-def _written(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    columns = df.columns
-    schema = df.schema
-    write_csv(df, path, partition_by=partition_by)
-    return read_csv(spark, path, schema).select(*columns)
-
-
 def _state_units(spark: SparkSession, unit_state: str | None, week: ReportWeek
                  ) -> DataFrame | None:
     """The four weeks' shipped units from a unit-state table, or None without one."""
@@ -216,7 +209,7 @@ def loss_waterfall_weekly(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     detail = _detail(spark, folder, week, limit, clamp_caps,
                      units=_state_units(spark, unit_state, week),
                      drop_blocked_sources=drop_blocked_sources)
-    return _written(spark, detail, os.path.join(out, "detail"), ["week_end"])
+    return publish(detail, os.path.join(out, "detail"), ["week_end"])
 
 
 def waterfall_bu_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
@@ -229,7 +222,7 @@ def waterfall_bu_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     out = out or run_folder(spark, "waterfall_bu_summary")
     summary = waterfall_by_bu(_detail(spark, folder, week, enrich=False,
                                       units=_state_units(spark, unit_state, week)))
-    return _written(spark, summary, os.path.join(out, "summary"), ["week_end"])
+    return publish(summary, os.path.join(out, "summary"), ["week_end"])
 
 
 def waterfall_percent_report(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -289,7 +282,7 @@ def waterfall_backfill(spark: SparkSession, folder: str, out: str | None = None,
             week = report_week(end + dt.timedelta(days=1))
             attempt = uuid.uuid4().hex[:12]
             target = os.path.join(out, f"week_end={week.end.isoformat()}", f"attempt={attempt}")
-            write_csv(_detail(spark, folder, week, units=units).drop("week_end"), target)
+            write_parquet(_detail(spark, folder, week, units=units).drop("week_end"), target)
             (spark.createDataFrame([(week.end, attempt)], LEDGER_SCHEMA)
              .write.mode("append").parquet(ledger))
         end += dt.timedelta(days=7)
@@ -308,7 +301,7 @@ def read_backfill(spark: SparkSession, folder: str, out: str) -> DataFrame:
     columns = [*schema.fieldNames(), "week_end"]
     full = StructType([*schema.fields, StructField("week_end", DateType()),
                        StructField("attempt", StringType())])
-    back = spark.read.schema(full).option("header", True).option("basePath", out).csv(paths)
+    back = spark.read.schema(full).option("basePath", out).parquet(*paths)
     return back.select(*columns)
 
 

@@ -8,6 +8,7 @@ library pick a fresh private folder and register it as the checkpoint folder.
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -45,10 +46,13 @@ def build_session(master: str | None = None, app_name: str = "lossfall",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a new private folder is
-    made and set as the checkpoint folder, so ``DataFrame.checkpoint()`` works too.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a local session gets a new
+    private folder, set as the checkpoint folder so that ``DataFrame.checkpoint()`` works too. On a
+    cluster that is an error: each machine would write to a folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="lossfall-")
         spark.conf.set("spark.checkpoint.dir", root)

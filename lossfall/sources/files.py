@@ -14,10 +14,17 @@ from pyspark.sql.types import StructType
 from lossfall.functions.dates import parse_day_month_year
 
 
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "escape": '"'}
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
               mode: str = "errorifexists") -> str:
-    """Write ``df`` as a CSV folder with a header row and no row-label column."""
-    writer = df.write.mode(mode).option("header", True)
+    """Write ``df`` as a CSV folder with a header row and no row-label column.
+
+    Text keeps its outer spaces, and an empty text is written as ``""``, unlike a NULL.
+    """
+    writer = df.write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -26,7 +33,19 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with its schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(multiLine=True, **CSV_OPTIONS).csv(path)
+
+
+def publish(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Compute ``df`` once, write it as CSV to ``path`` and return it as a table.
+
+    The table is kept as Parquet next to the CSV folder, so that no value passes through text.
+    """
+    table = f"{path}_table"
+    write_parquet(df, table)
+    kept = read_parquet(df.sparkSession, table, df.schema)
+    write_csv(kept, path, partition_by=partition_by)
+    return kept
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,

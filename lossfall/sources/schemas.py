@@ -13,7 +13,7 @@ from pyspark.sql.types import (
 
 MONEY = DecimalType(18, 2)
 
-# The thirteen fulfilment centres of the store, in the order the wide gate matrix lists them.
+# The fulfilment centres of the store that have a column in the lead-time matrix.
 FC_CODES = (
     "fc_aster", "fc_birch", "fc_cedar", "fc_dune", "fc_elm", "fc_fern", "fc_grove",
     "fc_heath", "fc_iris", "fc_juniper", "fc_kestrel", "fc_larch", "fc_maple",
@@ -97,7 +97,6 @@ PRODUCT_FC_POLICY = _struct(
 BRAND_GATES = _struct(
     ("gate", StringType()), ("brand", StringType()), ("vertical", StringType()),
     ("super_category", StringType()), ("category", StringType()),
-    *[(fc, IntegerType()) for fc in FC_CODES],
 )
 
 CATEGORY_POLICY = _struct(
@@ -110,15 +109,15 @@ SELLERS = _struct(
     ("onboarded_at", TimestampNTZType()),
 )
 
-LANE_SLOTS = ("L1_1", "L1_2", "L2_1", "Z1_1", "Z1_2", "Z1_3", "Z2_1", "Z2_2", "N1_1", "N1_2")
-
 PINCODES = _struct(
     ("pincode", StringType()), ("city", StringType()), ("state", StringType()),
     ("zone", StringType()), ("city_tier", IntegerType()),
     ("assets", ArrayType(StringType(), True)),
-    *[(slot, StringType()) for slot in LANE_SLOTS],
 )
 
+# Wide tables: beside the declared columns they have one for each FC or lane slot, all of this type.
+WIDE_TABLES = {"brand_gates": IntegerType(), "pincodes": StringType()}
+
 TABLE_SCHEMAS = {
     "fulfill_units": FULFILL_UNITS,
     "order_units": ORDER_UNITS,

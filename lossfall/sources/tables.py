@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from lossfall.sources.schemas import TABLE_SCHEMAS
+from lossfall.sources.schemas import TABLE_SCHEMAS, WIDE_TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,8 +19,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
+    """Read one input table with its declared schema.
+
+    A wide table's FC or slot columns are taken from its files, so a new one needs no new code.
+    """
     schema = TABLE_SCHEMAS[name]
+    if name in WIDE_TABLES:
+        found = spark.read.option("mergeSchema", True).parquet(table_path(folder, name)).columns
+        wide = [StructField(c, WIDE_TABLES[name]) for c in found if c not in schema.fieldNames()]
+        schema = StructType([*schema.fields, *wide])
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 

@@ -59,7 +59,7 @@ def test_allocations_sum_to_pair_national(spark, small_tables):
 def test_summary_equals_detail(detail):
     summary = waterfall_by_bu(detail)
     total = summary.agg(F.sum("national_units")).first()[0]
-    assert total == detail.where(F.col("bu").isNotNull()).agg(F.sum("national_units")).first()[0]
+    assert total == detail.agg(F.sum("national_units")).first()[0]
 
 
 def test_result_does_not_depend_on_partitioning(spark, small_tables):

@@ -10,13 +10,14 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lossfall.functions.dates import report_week
 from lossfall.operators import lanes, placement
 from lossfall.operators.waterfall import (
     BUCKETS, WaterfallInputs, WaterfallParts, waterfall_by_bu, waterfall_detail,
 )
-from lossfall.sources.schemas import PINCODES, PRODUCTS
+from lossfall.sources.schemas import PINCODES, PRODUCTS, WIDE_TABLES
 
 WEEK = report_week(dt.date(2017, 6, 5))
 
@@ -41,7 +42,8 @@ def detail(spark):
     d2 = dict(slots, L1_2="0", N1_1="C")
     pin_rows = [("D1", "c", "s", "north", 1, [], *d1.values()),
                 ("D2", "c", "s", "south", 2, [], *d2.values())]
-    pincodes = spark.createDataFrame(pin_rows, PINCODES)
+    wide = StructType([*PINCODES.fields, *(StructField(s, WIDE_TABLES["pincodes"]) for s in slots)])
+    pincodes = spark.createDataFrame(pin_rows, wide)
     products = spark.createDataFrame(
         [(i, p, "bu1", "sc", "cat", "sub", "v", "cv", "brand", f"title {p}", 1,
           1 if p == "P5" else 0) for i, p in enumerate(["P1", "P2", "P3", "P4", "P5", "P6", "P7"])],
