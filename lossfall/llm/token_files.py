@@ -51,10 +51,10 @@ SHARD_FIELDS = ("range int, part int, keys array<bigint>, ends array<bigint>, n_
 
 
 class ChunkEncoder:
-    """Encodes texts with a byte-level tokenizer file, and remembers the ids of the chunks met lately.
+    """Encodes texts with a byte-level tokenizer file, and remembers the ids of what it met lately.
 
-    A new chunk is split as the file's pre-tokenizer would, and the file's model encodes the matches;
-    that costs a third of a call of the whole tokenizer. Ids are little-endian unsigned integers of
+    A new chunk is split as the file's pre-tokenizer would, and the file's model encodes those matches
+    that are new as well: a word is encoded once, whatever marks follow it. Ids are little-endian unsigned integers of
     16 bits, or 32 if the vocabulary needs them (``kind``). Special tokens in a text are plain text.
     """
 
@@ -64,16 +64,26 @@ class ChunkEncoder:
         self.kind = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[str, bytes] = {}
 
-    def encode_chunk(self, chunk: str) -> bytes:
-        written = (match.encode().decode("latin-1").translate(WRITTEN) for match in MATCH.findall(chunk))
-        return np.array([token.id for match in written for token in self.model.tokenize(match)], self.kind).tobytes()
+    def encode_match(self, match: str) -> bytes:
+        written = match.encode().decode("latin-1").translate(WRITTEN)
+        return np.array([token.id for token in self.model.tokenize(written)], self.kind).tobytes()
+
+    def learn_chunk(self, chunk: str) -> None:
+        """Remember the ids of a chunk and of its matches. A match that is a chunk too has the same ids."""
+        known = self.known
+        matches = MATCH.findall(chunk)
+        for match in matches:
+            if match not in known:
+                known[match] = self.encode_match(match)
+        if len(matches) > 1:
+            known[chunk] = b"".join(map(known.__getitem__, matches))
 
     def encode(self, text: str) -> bytes:
         chunks = CHUNK.findall(text)
         known = self.known
         for chunk in set(chunks):
             if chunk not in known:
-                known[chunk] = self.encode_chunk(chunk)
+                self.learn_chunk(chunk)
         ids = b"".join(map(known.__getitem__, chunks))
         if len(known) > REMEMBERED:
             known.clear()
@@ -161,16 +171,15 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in order: each plane, from the last up, tells how its zeros and ones were mixed."""
-        found = np.zeros(self.length, np.uint32)
+        found = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for digit, packed in enumerate(reversed(self.planes)):
             bits = np.unpackbits(packed, count=self.length, bitorder="little").astype(bool)
             zeros = self.length - int(bits.sum())
             mixed = np.empty_like(found)
-            mixed[~bits], mixed[bits] = found[:zeros], found[zeros:] | np.uint32(1 << digit)
+            mixed[~bits], mixed[bits] = found[:zeros], found[zeros:] | found.dtype.type(1 << digit)
             found = mixed
         return found
 
-
     @classmethod
     def read(cls, shard: dict) -> WaveletMatrix:
         """The matrix of a row of the shard files."""
@@ -185,8 +194,7 @@ def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def shard() -> pa.RecordBatch:
         lengths = [len(ids) // width for _, _, width, ids in held]
-        matrix = WaveletMatrix.of(np.concatenate([np.frombuffer(ids, f"<u{width}") for _, _, width, ids in held]
-                                                 ).astype(np.uint32))
+        matrix = WaveletMatrix.of(np.concatenate([np.frombuffer(ids, f"<u{width}") for _, _, width, ids in held]))
         row = {"range": held[0][0], "part": part, "keys": [key for _, key, _, _ in held],
                "ends": np.cumsum(lengths).tolist(), "n_tokens": matrix.length,
                "planes": [p.tobytes() for p in matrix.planes], "zeros": matrix.zeros,
