@@ -8,13 +8,13 @@ only what it needs.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from lossfall.functions.dates import ReportWeek, report_week, week_of_day
@@ -22,14 +22,17 @@ from lossfall.operators import lanes as lanes_ops
 from lossfall.operators import supply, units as unit_ops
 from lossfall.operators.dims import latest_products
 from lossfall.operators.waterfall import (
-    WaterfallInputs, recent_units, waterfall_by_bu, waterfall_detail, waterfall_parts, waterfall_percent,
+    CASCADE_BUCKETS, STRUCTURAL_BUCKETS, UNIT_MEASURES, WaterfallInputs, recent_units, waterfall_by_bu,
+    waterfall_detail, waterfall_parts, waterfall_percent,
 )
-from lossfall.plans.ingest import current_state
+from lossfall.plans.ingest import current_state, merge_in_batches, read_if_there
+from lossfall.plans.supply_reports import add_reco_snapshots
 from lossfall.session import run_folder
 from lossfall.sources.files import publish, write_parquet
 from lossfall.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2025, 6, 4)
+LOSSES = [*STRUCTURAL_BUCKETS, "low_depth_loss", *CASCADE_BUCKETS, "residual"]
 
 
 def _parts(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, limit: int = 30):
@@ -150,15 +153,21 @@ def weekly_ndoh(spark: SparkSession, folder: str) -> DataFrame:
 
 def _detail(spark: SparkSession, folder: str, week: ReportWeek, limit: int = 30,
             clamp_caps: bool = False, units: DataFrame | None = None,
-            drop_blocked_sources: bool = False, enrich: bool = True) -> DataFrame:
+            drop_blocked_sources: bool = False, enrich: bool = True,
+            series: DataFrame | None = None) -> DataFrame:
     """The week's detail, with its shared intermediate tables written to this run's folder.
 
     The deduplicated units of the four weeks feed a dozen branches; writing them once runs the
     one shuffle of the unit feed once. The other kept tables (products, lane days, gated lanes,
     lead times, horizon, order lines, caps, cascade) are written at their own grain, so every
-    plan stays small and a lost executor never sends Spark back to the raw feed.
+    plan stays small and a lost executor never sends Spark back to the raw feed. ``series`` is a
+    stored series of recommendations, of which the week reads the files dated up to its end.
     """
     inputs = WaterfallInputs.from_tables(Tables(spark, folder))
+    if series is not None:
+        known = series.where(F.col("snapshot_date") <= F.lit(week.end))
+        inputs = dataclasses.replace(inputs, reco_snapshots=known.withColumn(
+            "reco_date", F.date_format("snapshot_date", "d/M/yyyy")).drop("snapshot_date"))
     run = run_folder(spark, "waterfall")
 
     def keep(df: DataFrame, name: str) -> DataFrame:
@@ -235,15 +244,22 @@ LEDGER_SCHEMA = "week_end date, attempt string"
 
 
 def _done_weeks(spark: SparkSession, ledger: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    except AnalysisException:
-        return None
+    return read_if_there(spark, ledger, LEDGER_SCHEMA)
+
+
+def completed_weeks(reports: DataFrame) -> list[ReportWeek]:
+    """Every Sunday-to-Saturday week that lies wholly inside the feed's reserve dates, in order."""
+    first, last = reports.agg(F.min(F.to_date("reserve_ts")), F.max(F.to_date("reserve_ts"))).first()
+    weeks = []
+    while first is not None and (week := week_of_day(first + dt.timedelta(days=6))).end <= last:
+        weeks.append(week)
+        first = week.end + dt.timedelta(days=1)
+    return weeks
 
 
 def waterfall_backfill(spark: SparkSession, folder: str, out: str | None = None,
-                       first_end: dt.date | None = None, last_end: dt.date | None = None
-                       ) -> DataFrame:
+                       first_end: dt.date | None = None, last_end: dt.date | None = None,
+                       again: bool = False, series: DataFrame | None = None) -> DataFrame:
     """Run the waterfall for every completed week, skipping weeks already written.
 
     The unit feed is deduplicated once into a table partitioned by reserve date, so each week
@@ -251,24 +267,21 @@ def waterfall_backfill(spark: SparkSession, folder: str, out: str | None = None,
     ``out/week_end=YYYY-MM-DD``; only after it is fully written is the attempt recorded in the
     ``out/_ledger`` table. A rerun after a stop skips the weeks in the ledger, and readers see
     only recorded attempts, so a half-written week is never read. The week range defaults to
-    every Sunday-to-Saturday week inside the feed's reserve dates.
+    every Sunday-to-Saturday week inside the feed's reserve dates. With ``again``, finished weeks run
+    once more, and their newest attempt counts. Each week's totals per business unit are written from
+    its detail to ``out/summary``. ``series`` is as in :func:`_detail`.
     """
     out = out or run_folder(spark, "waterfall_backfill")
     ledger = os.path.join(out, "_ledger")
     reports = Tables(spark, folder).fulfill_units
     if first_end is None or last_end is None:
-        row = reports.agg(F.min(F.to_date("reserve_ts")).alias("first"),
-                          F.max(F.to_date("reserve_ts")).alias("last")).first()
-        first_week = week_of_day(row["first"])
-        if first_week.start < row["first"]:
-            first_week = week_of_day(first_week.end + dt.timedelta(days=1))
-        last_week = week_of_day(row["last"])
-        if last_week.end > row["last"]:
-            last_week = week_of_day(last_week.start - dt.timedelta(days=1))
-        first_end = first_end or first_week.end
-        last_end = last_end or last_week.end
+        weeks = completed_weeks(reports)
+        if not weeks:
+            raise ValueError("the unit feed covers no whole week")
+        first_end = first_end or weeks[0].end
+        last_end = last_end or weeks[-1].end
     done = _done_weeks(spark, ledger)
-    finished = set() if done is None else {r["week_end"] for r in done.select("week_end").collect()}
+    finished = set() if done is None or again else {r["week_end"] for r in done.select("week_end").collect()}
     units_path = os.path.join(run_folder(spark, "waterfall_backfill_units"), "units")
     units_written = False
     end = first_end
@@ -280,9 +293,12 @@ def waterfall_backfill(spark: SparkSession, folder: str, out: str | None = None,
                 units_written = True
             units = spark.read.parquet(units_path)
             week = report_week(end + dt.timedelta(days=1))
-            attempt = uuid.uuid4().hex[:12]
+            attempt = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
             target = os.path.join(out, f"week_end={week.end.isoformat()}", f"attempt={attempt}")
-            write_parquet(_detail(spark, folder, week, units=units).drop("week_end"), target)
+            detail = _detail(spark, folder, week, units=units, series=series).drop("week_end")
+            write_parquet(detail, target)
+            write_parquet(summary_of(spark.read.schema(detail.schema).parquet(target)),
+                          os.path.join(out, "summary", f"attempt={attempt}"))
             (spark.createDataFrame([(week.end, attempt)], LEDGER_SCHEMA)
              .write.mode("append").parquet(ledger))
         end += dt.timedelta(days=7)
@@ -290,11 +306,11 @@ def waterfall_backfill(spark: SparkSession, folder: str, out: str | None = None,
 
 
 def read_backfill(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """The recorded weeks of a backfill folder, one attempt per week."""
+    """The recorded weeks of a backfill folder, the newest attempt of each week."""
     done = _done_weeks(spark, os.path.join(out, "_ledger"))
     if done is None:
         raise ValueError(f"no finished week in {out}")
-    recorded = done.groupBy("week_end").agg(F.min("attempt").alias("attempt"))
+    recorded = done.groupBy("week_end").agg(F.max("attempt").alias("attempt"))
     paths = [os.path.join(out, f"week_end={r['week_end'].isoformat()}", f"attempt={r['attempt']}")
              for r in recorded.collect()]
     schema = detail_schema(spark, folder)
@@ -313,6 +329,44 @@ def detail_schema(spark: SparkSession, folder: str) -> StructType:
     return detail.drop("week_end").schema
 
 
+def summary_of(detail: DataFrame) -> DataFrame:
+    """Totals per week and business unit, rounded to six places after adding up."""
+    return detail.groupBy("week_start", "bu").agg(
+        *(F.sum(m).alias(m) for m in UNIT_MEASURES[1:]), *(F.round(F.sum(m), 6).alias(m) for m in LOSSES))
+
+
+def weekly_waterfall_run(spark: SparkSession, folder: str, out: str | None = None,
+                         first_end: dt.date | None = None, last_end: dt.date | None = None,
+                         again: bool = False) -> DataFrame:
+    """The weekly routine: take in new recommendation files, run the weeks that are due, and return all
+    weeks' totals per business unit.
+
+    ``out`` keeps the series of recommendations, each week's detail and each week's totals from one run to
+    the next. Finished weeks are skipped, or replaced with ``again``; a file taken in twice counts once.
+    """
+    out = out or run_folder(spark, "weekly_waterfall_run")
+    series = add_reco_snapshots(spark, Tables(spark, folder).reco_snapshots, os.path.join(out, "recommendations"))
+    weeks = os.path.join(out, "weeks")
+    waterfall_backfill(spark, folder, weeks, first_end, last_end, again, series)
+    newest = _done_weeks(spark, os.path.join(weeks, "_ledger")).groupBy("week_end").agg(F.max("attempt")).collect()
+    return spark.read.parquet(*(os.path.join(weeks, "summary", f"attempt={attempt}") for _, attempt in newest))
+
+
+def waterfall_from_state(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out: str | None = None,
+                         batches: int = 6) -> DataFrame:
+    """The week's detail computed from a current-state table of units that is merged batch by batch.
+
+    The feed is merged in order of arrival. The size of the batches doesn't change the result, so a
+    history is taken in with few large ones, and later days one by one.
+    """
+    out = out or run_folder(spark, "waterfall_from_state")
+    state = os.path.join(out, "unit_state")
+    merge_in_batches(spark, Tables(spark, folder).fulfill_units, state, batches)
+    detail = loss_waterfall_weekly(spark, folder, as_of, out=out, unit_state=state)
+    leading = ["product_id", "dest_pincode", *UNIT_MEASURES, *LOSSES]
+    return detail.select(*leading, *(c for c in detail.columns if c not in (*leading, "week_start", "week_end")))
+
+
 # Ranked report -------------------------------------------------------------------------------
 
 def top_national_loss_products(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
