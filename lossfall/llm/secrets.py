@@ -31,8 +31,16 @@ NAMES = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret"
 STEMS = ("pass", "pwd", "secret", "token", "key", "credential", "auth")
 PLACEHOLDER = re.compile(r"example|change.?me|placeholder|your|dummy|x{4,}|\*{3,}|\$\{|<|%\(", re.IGNORECASE)
 PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-PAIR = re.compile(r"""(?<![\w$.-])([A-Za-z_$][\w$.-]{0,99})["'\]]{0,2}[\x20\t]*(?::=|=>|[:=])[\x20\t]*"""
-                  r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"',;(){}\[\]]+))""", re.ASCII)
+PHRASE = re.compile(r"pass[_-]?phrase", re.IGNORECASE)
+# A declared type as in ``name: str | None = ...``. It has no digits, so that it isn't confused with a value.
+TYPE = r"""&?(?:'[a-z]+\x20)?[A-Za-z_][A-Za-z_.]*+(?:\[[^"'=;\n]{0,60}\]|<[^"'=;\n]{0,60}>)?[?*!]?"""
+# Letters before a quote, as in b"..."; texts with fields to fill in, f"{...}", are no literals.
+PREFIX = r"""(?:[bBrRuUL@]{1,2}8?|[fFrR$@]{1,2}(?=(?P<quote>["'])(?:(?!(?P=quote))[^{\n])*+(?P=quote)))?"""
+PAIR = re.compile(r"""(?<![\w$.-])-*+([A-Za-z_$][\w$.-]{0,99})["'\]]{0,2}[\x20\t]*"""
+                  rf"""(?:(?::[\x20\t]*(?P<type>{TYPE}(?:\x20?\|\x20?{TYPE}){{0,5}})|(?<=[\x20\t])string)"""
+                  r"""(?:[\x20\t]*=(?=[\x20\t]*[A-Za-z@$]{0,2}8?["'`])|[\x20\t]+=(?=[\x20\t]))|:=|=>|[:=])[\x20\t]*"""
+                  rf"""(?:{PREFIX}(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)')"""
+                  r"""|(?P<bare>[^\s"',;(){}\[\]]+))""", re.ASCII)
 THRESHOLD = 0.5
 
 
@@ -47,12 +55,17 @@ class Span(NamedTuple):
 
 def name_weight(name: str) -> float:
     """How surely a variable of this name holds a secret, from 0 to 1."""
-    return min(1.0, sum(NAMES.get(part.lower(), 0) for part in PART.findall(name)))
+    return 1.0 if PHRASE.search(name) else min(1.0, sum(NAMES.get(part.lower(), 0) for part in PART.findall(name)))
 
 
-def literal_weight(literal: str) -> float:
-    """How much a literal looks like a secret: length and kinds of characters, from 0 to 1."""
-    if len(literal) < SHORTEST or " " in literal or literal[-1] == ":" or PLACEHOLDER.search(literal):
+def literal_weight(literal: str, phrase: bool = False) -> float:
+    """How much a literal looks like a secret: length and kinds of characters, from 0 to 1.
+
+    Only a ``phrase`` may have spaces, unless it speaks of passphrases itself, as labels and messages do.
+    """
+    if len(literal) < SHORTEST or literal[-1] == ":" or PLACEHOLDER.search(literal):
+        return 0.0
+    if " " in literal and (not phrase or PHRASE.search(literal)):
         return 0.0
     kinds = sum(bool(re.search(kind, literal)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return 0.0 if literal.isalpha() and kinds < 2 else min(1.0, 0.3 + 0.2 * kinds + len(literal) / 100)
@@ -63,12 +76,16 @@ def named_literals(text: str) -> list[Span]:
     constants: dict[str, tuple[str, int, int]] = {}
     found = {}
     for pair in PAIR.finditer(text):
-        group = pair.lastindex
-        literal = constants.get(pair[group]) if group == 4 else None
+        group = pair.lastgroup
+        literal = constants.get(pair[group]) if group == "bare" else None
         if literal is None:
             literal = (pair[group], *pair.span(group))
-        constants[pair[1]] = literal
-        if name_weight(pair[1]) * literal_weight(literal[0]) >= THRESHOLD:
+        name, declared = pair[1], pair["type"] or ""
+        if declared.isupper() or not declared[:1].isupper():
+            # No type but the name itself, after a label: ``production: db_pwd = "..."``.
+            name = max(name, declared, key=name_weight)
+        constants[name] = literal
+        if name_weight(name) * literal_weight(literal[0], PHRASE.search(name) is not None) >= THRESHOLD:
             found[literal[1:]] = Span(literal[1], 3, literal[2], literal[1])
     return list(found.values())
 

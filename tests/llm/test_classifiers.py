@@ -70,6 +70,30 @@ def test_literals_reach_sensitive_names():
     assert spans('pwd = "your-password-1"; title = "Zx81-vbnmQw"; the key: thing') == []
 
 
+@pytest.mark.parametrize("before,after", [
+    ('db_password: str = "', '"'), ("apiKey: string = '", "'"), ('db_pwd: Optional[str] = "', '"'),
+    ('db_pwd: str | None = "', '"'), ("const DB_PWD: &'static str = \"", '";'), ('var dbPwd string = "', '"'),
+    ('DB_PWD = b"', '"'), ("DB_PWD = rb'", "'"), ('DB_PWD = f"', '"'), ('db_pwd: bytes = b"', '"'),
+    ("run --db-pwd=", " --fast"), ('-db-pwd="', '"'), ("db_pwd: ", "=="), ("db_pwd: ", " = 1"), ("x: 1, db_pwd=", ""),
+    ('production: db_pwd = "', '"'),
+])
+def test_forms_of_assignment(before, after):
+    value = "Zx81vbnm9Qw" + "==" * (after == "==")
+    assert spans(before + value + after.removeprefix("==")) == [("named", value)]
+
+
+def test_typed_names_take_constants_and_templates_are_no_secrets():
+    assert spans('k = "Zx81-vbnm,Qw"\ndb_pwd: str = k') == [("named", "Zx81-vbnm,Qw")]
+    assert spans('db_pwd = f"{user.name}-{host}"; db_pwd: str') == []
+
+
+def test_only_passphrases_have_spaces():
+    phrase = "correct horse battery staple"
+    for name in ("passphrase", "sslPassPhrase", "KEY_PASSPHRASE"):
+        assert spans(f'{name} = "{phrase}"') == [("named", phrase)]
+    assert spans(f'db_pwd = "{phrase}"; passphrase = "Enter the passphrase"') == []
+
+
 def test_scan_of_odd_texts_and_masking(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, "é secret=abcdefgh1 x", 20)],
                                  "doc_id bigint, text string, n_chars bigint").withColumn("spans", F.lit("own"))
