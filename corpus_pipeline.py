@@ -28,12 +28,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents linked by near-equal fingerprints, keep the one with the smallest doc_id.
+    """Of documents linked by near-equal fingerprints, keep one: that with the smallest doc_id.
 
-    Repeated rows of that document are dropped too.
+    Documents are told apart by their whole rows. One without a doc_id is kept if nothing with a doc_id
+    resembles it, and different texts that share a doc_id are all kept. Repeated rows count once.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    values = [F.sha2("text", 256) if c == "text" else F.col(c) for c in docs.columns if c != "doc_id"]
+    keyed = docs.withColumn("row key", F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", *(v.alias(f"v{i}") for i, v in enumerate(values))))
+    kept = near_duplicates(keyed, "row key").where(F.col("row key") == F.col("component_id")).select("row key")
+    return keyed.join(kept, "row key", "left_semi").dropDuplicates(["row key"]).drop("row key")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
