@@ -2,21 +2,26 @@
 
 A classifier learned from labelled texts gives every document its probability of belonging to each
 domain. Each document then gets a rate, the number of times that it should be read in training, such
-that the expected tokens of every domain meet a target. The rates solve a least-squares problem by
-projected gradients: a pass over the documents sums the expected tokens of each domain, and the
-differences from the targets move every document's rate by its own probabilities.
+that the expected tokens of every domain meet a target. Of all rates that do, those closest to 1 are
+wanted. They follow from one number for each domain, its pull: a document's rate is 1 plus the pulls times
+its own probabilities. The pulls are found by Newton's method, whose every pass over the documents
+sums the domains' expected tokens and how these answer to each pull.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lossfall.llm.texts import code_points, learning_sample, map_texts, read, share, stored
 
+LOG = logging.getLogger(__name__)
 SLOTS = 1 << 12
 STEP = 1_000_000
 
@@ -70,41 +75,83 @@ def with_domains(docs: DataFrame, model: DomainModel, keep: list[str], text: str
     return map_texts(docs, keep, text, "tokens bigint, domains array<double>", classify)
 
 
-def rate(steps: list[list[float]], least: float) -> Column:
-    """The rate that a document has reached after ``steps``, from its column ``domains``."""
-    if not steps:
-        return F.greatest(F.lit(1.0), F.lit(least))
-    made = F.array(*(F.array(*map(F.lit, step)) for step in steps))
-    return F.aggregate(made, F.lit(1.0), lambda now, step: F.greatest(F.lit(float(least)), now - F.aggregate(
-        F.zip_with(step, "domains", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)))
+def rate(pulls: list[float], least: float) -> Column:
+    """The rate of a document from its column ``domains``."""
+    return F.greatest(F.lit(float(least)), F.lit(1.0) + F.aggregate(F.zip_with(
+        F.array(*map(F.lit, pulls)), "domains", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x))
 
 
-def fit_rates(found: DataFrame, size: int, targets: list[float] | None, tempering: float = 0.7, least: float = 0.0,
-              passes: int = 30, close: float = 1e-3) -> list[list[float]]:
-    """The steps that lead every document's rate from 1 to the solution; see ``rate``.
+def answer(found: DataFrame, pulls: np.ndarray, least: float) -> tuple[float, np.ndarray, np.ndarray]:
+    """What the documents give at ``pulls``: a potential, its gradient and its curvature.
+
+    The gradient is the expected tokens of each domain.
+    """
+    size = len(pulls)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        sums = np.zeros(1 + size + size * size)
+        for batch in batches:
+            tokens = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
+            domains = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+            move = domains @ pulls
+            free = move >= least - 1
+            sums[0] += tokens @ np.where(free, move + move**2 / 2, least * move - (least - 1)**2 / 2)
+            sums[1:size + 1] += (tokens * np.where(free, 1 + move, least)) @ domains
+            sums[size + 1:] += ((tokens * free)[:, None] * domains).T.dot(domains).ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "value"])
+
+    parts = found.select("tokens", "domains").mapInArrow(run, "place bigint, value double")
+    sums = np.zeros(1 + size + size * size)
+    for place, value in parts.groupBy("place").agg(F.sum("value")).collect():
+        sums[place] = value
+    return sums[0], sums[1:size + 1], sums[size + 1:].reshape(size, size)
+
+
+def fit_rates(found: DataFrame, names: list[str], targets: list[float] | None, tempering: float = 0.7,
+              least: float = 0.0, close: float = 1e-3) -> list[float]:
+    """The pull of each domain in ``names``; see ``rate``.
 
     ``targets`` are the domains' wanted shares of all tokens. By default they are the present shares to
     the power ``tempering``, which lifts small domains. The total is the smallest for which no domain
-    has to shrink. Steps of length 1 always converge: the differences are divided by the domain's
-    tokens, and a document's move by its own, which leaves no direction in which a step overshoots.
+    has to shrink. Every domain's difference is measured against its own wanted tokens, or against all
+    tokens if none are wanted. Targets that exclude each other, as no rate may be under ``least``, are
+    missed by as little as possible; a domain that stays more than 1% away is logged.
     """
-
-    def totals(steps):
-        rows = found.select("tokens", "domains", rate(steps, least).alias("rate"))
-        sums = rows.agg(*(F.sum(F.col("tokens") * F.col("rate") * F.get("domains", F.lit(i))) for i in range(size)))
-        return np.array([x or 0.0 for x in sums.first()])
-
-    present = totals([])
-    there = np.maximum(present, 1e-9)
-    wanted = np.array(targets if targets is not None else there**tempering, float)
+    pulls = np.zeros(len(names))
+    value, present, curve = answer(found, pulls, least)
+    wanted = np.array(targets if targets is not None else np.maximum(present, 1e-9)**tempering, float)
     wanted = wanted / wanted.sum()
     wanted *= (present / np.maximum(wanted, 1e-9))[wanted > 0].max(initial=0)
-    steps: list[list[float]] = []
-    now = present
-    while len(steps) < passes and np.abs(now - wanted).max() > close * max(1.0, present.sum()):
-        steps.append(((now - wanted) / there).tolist())
-        now = totals(steps)
-    return steps
+    total = wanted.sum()
+    if not present.sum() or not total:
+        return pulls.tolist()
+    unit = np.where(wanted > 0, wanted, total)
+    # A slight resistance to large pulls, without which targets that exclude each other have no solution.
+    hold = close * unit**2 / total
+
+    def slope(pulls, now):
+        return now - wanted + hold * pulls
+
+    def height(pulls, value):
+        return value - wanted @ pulls + hold @ pulls**2 / 2
+
+    now, falls = present, True
+    while falls and np.abs(slope(pulls, now) / unit).max() > close / 10:
+        down = slope(pulls, now)
+        scale = 1 / np.sqrt(np.diag(curve) + hold)
+        step = -scale * np.linalg.solve(scale[:, None] * (curve + np.diag(hold)) * scale, scale * down)
+        part, falls = 1.0, False
+        while not falls and part > 1e-6:
+            tried = pulls + part * step
+            there = answer(found, tried, least)
+            falls = height(tried, there[0]) < height(pulls, value) + 1e-4 * part * (down @ step)
+            part /= 2
+        if falls:
+            pulls, (value, now, curve) = tried, there
+    for name, want, off in zip(names, wanted, (now - wanted) / unit, strict=True):
+        if abs(off) > 0.01:
+            LOG.warning("domain %r is %+.1f%% away from its %.0f wanted tokens", name, 100 * off, want)
+    return pulls.tolist()
 
 
 def learn_domains(docs: DataFrame, labelled: DataFrame, domain: str, each: int = 400) -> DomainModel:
@@ -123,10 +170,10 @@ def mixing_rates(spark: SparkSession, folder: str, targets: dict[str, float] | N
     model = learn_domains(docs, docs, "lang")
     found = stored(with_domains(docs, model, ["doc_id"]), "domains")
     shares = None if targets is None else [targets.get(one, 0.0) for one in model.domains]
-    steps = fit_rates(found, len(model.domains), shares)
+    pulls = fit_rates(found, model.domains, shares)
     names = F.array(*map(F.lit, model.domains))
     return found.select("doc_id", "tokens", F.get(names, (F.array_position(
-        "domains", F.array_max("domains")) - 1).cast("int")).alias("domain"), rate(steps, 0.0).alias("rate"))
+        "domains", F.array_max("domains")) - 1).cast("int")).alias("domain"), rate(pulls, 0.0).alias("rate"))
 
 
 def mixed(docs: DataFrame, labelled: DataFrame, domain: str = "lang", targets: list[float] | None = None) -> DataFrame:
@@ -136,8 +183,8 @@ def mixed(docs: DataFrame, labelled: DataFrame, domain: str = "lang", targets: l
     """
     model = learn_domains(docs, labelled, domain)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    steps = fit_rates(stored(with_domains(rows, model, []), "domains"), len(model.domains), targets, least=1.0)
-    rated = with_domains(rows, model, ["row", "doc_id"]).select("row", "doc_id", rate(steps, 1.0).alias("rate"))
+    pulls = fit_rates(stored(with_domains(rows, model, []), "domains"), model.domains, targets, least=1.0)
+    rated = with_domains(rows, model, ["row", "doc_id"]).select("row", "doc_id", rate(pulls, 1.0).alias("rate"))
     copies = (F.floor("rate") + (F.coalesce(share("doc_id", 3), F.lit(1.0)) < F.col("rate") % 1).cast("int")).cast("int")
     return rated.select("row", F.explode(F.sequence(F.lit(1), copies)).alias("copy")).select(
         *(F.col("row")[c].alias(c) for c in docs.columns))

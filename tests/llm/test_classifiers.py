@@ -117,6 +117,19 @@ def test_mix_meets_targets_and_keeps_every_document(spark, folder):
     assert mixed.select("doc_id").distinct().count() == docs.count() < mixed.count()
 
 
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_rare_domains_meet_their_own_targets(spark, least):
+    rows = [(9_994_900, [1.0, 0.0, 0.0]), (100, [0.0, 1.0, 0.0]), (4000, [0.0, 0.0, 1.0]), (2000, [0.5, 0.0, 0.5])]
+    found = spark.createDataFrame(rows, "tokens bigint, domains array<double>")
+    present = [sum(n * p[i] for n, p in rows) for i in range(3)]
+    pulls = mixing.fit_rates(found, ["main", "rare", "small"], None, least=least)
+    rates = found.select("tokens", "domains", mixing.rate(pulls, least).alias("rate")).collect()
+    for i in range(3):
+        wanted = present[0] * (present[i] / present[0])**0.7
+        assert sum(r["tokens"] * r["rate"] * r["domains"][i] for r in rates) == pytest.approx(wanted, rel=0.005)
+    assert rates[1]["rate"] == pytest.approx(31.6, rel=0.01)
+
+
 def test_mix_of_nothing_known(spark):
     docs = spark.createDataFrame(ODD, "doc_id bigint, text string").withColumn("lang", F.lit(None).cast("string"))
     assert mixing.mixed(docs, docs).count() == len(ODD)
