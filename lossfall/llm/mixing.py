@@ -159,15 +159,17 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, domain: str, each: int =
     return fit_domains(learning_sample(docs, labelled, "doc_id", "text", domain, each))
 
 
-def mixing_rates(spark: SparkSession, folder: str, targets: dict[str, float] | None = None) -> DataFrame:
-    """How often each document should be read so that the languages' tokens meet their targets.
+def mixing_rates(spark: SparkSession, folder: str, targets: dict[str, float] | None = None,
+                 domain: str = "lang") -> DataFrame:
+    """How often each document should be read so that the domains' tokens meet their targets.
 
-    The languages that some documents name are the domains. ``targets`` maps them to shares; see
+    The domains are the values of the column ``domain``: languages, or with "source" the documents'
+    sources. ``targets`` maps them to shares; see
     ``fit_rates`` for the default. Returns doc_id, tokens, the probable domain, and rate (0 or more). An empty
     text has no tokens and keeps a rate by its probabilities, which are then equal for all domains.
     """
     docs = read(spark, folder, "documents")
-    model = learn_domains(docs, docs, "lang")
+    model = learn_domains(docs, docs, domain)
     found = stored(with_domains(docs, model, ["doc_id"]), "domains")
     shares = None if targets is None else [targets.get(one, 0.0) for one in model.domains]
     pulls = fit_rates(found, model.domains, shares)

@@ -130,6 +130,16 @@ def test_rare_domains_meet_their_own_targets(spark, least):
     assert rates[1]["rate"] == pytest.approx(31.6, rel=0.01)
 
 
+def test_sources_of_one_language_meet_their_targets(spark, tmp_path):
+    texts = {"news": "the minister said on monday " * 5, "code": "for (int i = 0; i < n; i++) " * 5}
+    rows = [(i, texts[source], "en", source) for i, source in enumerate(["news"] * 30 + ["code"] * 10)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    found = mixing.mixing_rates(spark, str(tmp_path), {"news": 0.5, "code": 0.5}, domain="source")
+    sums = dict(found.groupBy("domain").agg(F.sum(F.col("tokens") * F.col("rate"))).collect())
+    assert sums["news"] == pytest.approx(sums["code"], rel=0.05)
+
+
 def test_mix_of_nothing_known(spark):
     docs = spark.createDataFrame(ODD, "doc_id bigint, text string").withColumn("lang", F.lit(None).cast("string"))
     assert mixing.mixed(docs, docs).count() == len(ODD)
