@@ -16,7 +16,8 @@ from lossfall.session import run_folder, ship_library
 from lossfall.sources.tables import table_path
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
-               "boolean": pa.bool_(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64())}
+               "boolean": pa.bool_(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64()),
+               "array<bigint>": pa.list_(pa.int64())}
 # Rows handed to a text function at once, and the characters after which a group of them ends.
 ROWS, CHARS = 256, 4_000_000
 
