@@ -151,19 +151,19 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
 def confirmed_links(docs: DataFrame, distinct: DataFrame, key: str, text: str, shingle: int, percent: int) -> DataFrame:
     """(a, b) digests of linked texts: enough links to join every group that the buckets' pairs would join."""
     dealt = distinct.where("first IS NOT NULL").select("digest", "first", "n", F.explode("buckets").alias("bucket"))
-    shared = dealt.groupBy("bucket").agg(
-        F.count("*").alias("texts"), F.sum("n").alias("total"), F.bit_xor(F.xxhash64("digest")).alias("one"),
-        F.bit_xor(F.xxhash64(F.lit(1), "digest")).alias("other")).where("texts > 1")
-    # Bands often gather the same texts; one of such buckets is enough.
-    kept = shared.groupBy("texts", "total", "one", "other").agg(F.min("bucket").alias("bucket")).select(
-        "bucket", F.greatest(F.ceil(F.col("texts") / BLOCK), F.ceil(F.col("total") / SHINGLES)).alias("blocks"))
+    shared = dealt.groupBy("bucket").agg(F.count("*").alias("texts"), F.sum("n").alias("total"),
+                                         F.bit_xor(F.xxhash64("digest")).alias("who")).where("texts > 1")
+    # Bands often gather the same texts; one of such buckets is enough. The few that remain, and later the texts in
+    # them, are written first, so that Spark knows their size and need not shuffle all texts to meet a small table.
+    kept = stored(shared.groupBy("texts", "total", "who").agg(F.min("bucket").alias("bucket")).select(
+        "bucket", F.greatest(F.ceil(F.col("texts") / BLOCK), F.ceil(F.col("total") / SHINGLES)).alias("blocks")), "minhash")
     members = stored(dealt.join(kept, "bucket").select("bucket", "blocks", "digest", "first"), "minhash")
 
     def sets(texts):
         words = [joined_words(one) for one in texts]
         return [xxh128_digest(one) for one in words], [shingle_set(one, shingle).tobytes() for one in words]
 
-    wanted = members.select("digest", "first").distinct()
+    wanted = stored(members.select("digest", "first").distinct(), "minhash")
     texts = docs.select(F.col(key).alias("first"), F.col(text).alias("text")).join(wanted, "first")
     # Rows of one key may differ in text.
     full = map_texts(texts, ["digest"], "text", "own binary, shingles binary", sets).where("own = digest").drop("own")
