@@ -29,6 +29,11 @@ def date_key(day: dt.date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
+def day_serial(day: dt.date) -> int:
+    """A date as its spreadsheet day serial."""
+    return (day - SPREADSHEET_EPOCH).days
+
+
 def block_week_number(day: dt.date) -> int:
     """Week number counted in seven-day blocks from 1 January (not ISO)."""
     return (day.timetuple().tm_yday - 1) // 7 + 1
@@ -91,6 +96,11 @@ def week_of_day(day) -> ReportWeek:
 
 # Column helpers -------------------------------------------------------------------------------
 
+def midnight(day: dt.date) -> Column:
+    """The start of a day, to compare with the tables' timestamps."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def week_sunday(day: Column) -> Column:
     """The Sunday on or before a date (Spark's dayofweek has Sunday = 1)."""
     return F.date_sub(day, F.dayofweek(day) - 1)

@@ -6,11 +6,14 @@ cascade. Each one aggregates its own source before it is joined to anything.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossfall.functions.dates import (
-    ReportWeek, key_to_date, parse_day_month_year, serial_to_date, week_sunday,
+    ReportWeek, day_serial, key_to_date, midnight, parse_day_month_year, serial_to_date,
+    week_of_day, week_sunday,
 )
 from lossfall.operators.dims import category_policy_by_category
 
@@ -21,6 +24,11 @@ RECO_MEASURES = ("generated", "recommended", "forecast_1", "forecast_2", "foreca
 
 # Stock ---------------------------------------------------------------------------------------
 
+def stock_between(fc_inventory: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Rows of the stock file from ``first`` to ``last``; a filter on the stored serial, so that it reaches the scan."""
+    return fc_inventory.where(F.col("day_serial").between(day_serial(first), day_serial(last)))
+
+
 def daily_stock(fc_inventory: DataFrame) -> DataFrame:
     """Stock per (product_id, fc, day), repeated keys summed; days from spreadsheet serials."""
     return (fc_inventory
@@ -134,6 +142,17 @@ def unique_orders(purchase_orders: DataFrame) -> DataFrame:
     return purchase_orders.dropDuplicates(["po_id"])
 
 
+def raised_in_snapshot_weeks(purchase_orders: DataFrame, week: ReportWeek) -> DataFrame:
+    """Orders created in the weeks of the recommendation files that a report for ``week`` uses.
+
+    Repeated orders are copies, so they can be told apart from others by their date before they are dropped.
+    """
+    dates = week.snapshot_dates()
+    first, last = week_of_day(min(dates)).start, week_of_day(max(dates)).end + dt.timedelta(days=1)
+    created = F.col("created_at")
+    return purchase_orders.where((created >= midnight(first)) & (created < midnight(last)))
+
+
 def purchase_order_lines(purchase_orders: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per order line with its header fields and decoded dates.
 
@@ -192,7 +211,7 @@ def overdue_receipts_gap(lines: DataFrame, lead_times: DataFrame, week: ReportWe
     last = float((week.end - week.start).days)
     kept = ((F.col("line_status") == "approved") & due.between(horizon, last)) | (
         (F.col("line_status") == "completed") & due.between(0.0, last))
-    return (lines.join(lead_times, ["product_id", "fc"], "left")
+    return (started_quantities(lines).join(lead_times, ["product_id", "fc"], "left")
             .where(kept)
             .groupBy("product_id", "fc")
             .agg(F.sum("quantity").alias("ordered"), F.sum("received_quantity").alias("received"))
@@ -200,6 +219,17 @@ def overdue_receipts_gap(lines: DataFrame, lead_times: DataFrame, week: ReportWe
                         F.greatest(F.col("ordered") - F.col("received"), F.lit(0)).cast("long")))
 
 
+def started_quantities(lines: DataFrame) -> DataFrame:
+    """Approved and completed order lines added up per product, FC, status and start date.
+
+    Whether a line is due depends on these alone. So lead times meet at most one row for each start date, however many
+    lines a product has.
+    """
+    return (lines.where(F.col("line_status").isin("approved", "completed") & F.col("initiated_date").isNotNull())
+            .groupBy("product_id", "fc", "line_status", "initiated_date")
+            .agg(F.sum("quantity").alias("quantity"), F.sum("received_quantity").alias("received_quantity")))
+
+
 def observed_lead_time(lines: DataFrame, fcs: list[str] | None = None) -> DataFrame:
     """Mean days from initiation to update of completed lines, as a product x FC matrix.
 

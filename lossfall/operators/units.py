@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lossfall.functions.columns import is_regional, is_shipped
-
+from lossfall.functions.dates import midnight
 
 LANE_COLUMNS = ["product_id", "dest_pincode", "fc", "movement_type"]
 
@@ -28,17 +28,26 @@ def latest_reports(reports: DataFrame, columns: list[str], key: str = "unit_id",
     return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in wanted])
 
 
+def reports_for(reports: DataFrame, since: dt.date) -> DataFrame:
+    """The reports that can matter for units whose latest report is reserved on or after ``since``.
+
+    Such a latest report arrived no earlier than the first report reserved since then. So all that arrived
+    before that one can be dropped, whatever was reserved when. The bound is read from the feed by a
+    subquery over two columns, whose result reaches the Parquet scan as a filter.
+    """
+    first = reports.where(F.col("reserve_ts") >= midnight(since)).agg(F.min("ingest_ts")).scalar()
+    return reports.where(F.col("ingest_ts") >= first)
+
+
 def shipped_units(reports: DataFrame, columns: list[str], since: dt.date | None = None,
                   until: dt.date | None = None) -> DataFrame:
     """Latest report of every unit that is not cancelled, with ``reserve_date`` added.
 
     ``since`` and ``until`` bound the reserve date of the latest report, both inclusive. With
-    ``since``, reports that arrived and were reserved before it are left out at the scan: they could
-    only matter for a unit that was reported before its reservation and then moved to an earlier one.
+    ``since``, the scan leaves out old reports: see :func:`reports_for`.
     """
     if since is not None:
-        start = F.lit(f"{since.isoformat()} 00:00:00").cast("timestamp_ntz")
-        reports = reports.where((F.col("ingest_ts") >= start) | (F.col("reserve_ts") >= start))
+        reports = reports_for(reports, since)
     needed = list(dict.fromkeys([*columns, "reserve_ts", "status"]))
     units = latest_reports(reports, needed).withColumn("reserve_date", F.to_date("reserve_ts"))
     units = units.where(is_shipped(F.col("status")))
@@ -56,8 +65,7 @@ def shipped_units_from_state(states: DataFrame, since: dt.date, until: dt.date)
     a filter with no shuffle; the reserve-time bounds are plain comparisons on the stored
     column and reach the Parquet scan as pushed filters.
     """
-    lower = F.lit(f"{since.isoformat()} 00:00:00").cast("timestamp_ntz")
-    upper = F.lit(f"{(until + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    lower, upper = midnight(since), midnight(until + dt.timedelta(days=1))
     return (states.where((F.col("reserve_ts") >= lower) & (F.col("reserve_ts") < upper))
             .where(is_shipped(F.col("status")))
             .select("unit_id", *LANE_COLUMNS, "seller_id", "reserve_ts", "status",

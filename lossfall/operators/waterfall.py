@@ -138,7 +138,7 @@ def waterfall_parts(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEPT
     as :func:`recent_units` returns, possibly covering more dates) to reuse a materialised one.
 
     ``keep(df, name)`` is applied to the tables that several branches read (products, lane
-    days, gated lanes, lead times, horizon, order lines). By default they stay lazy; a job can
+    days, gated lanes, lead times, horizon). By default they stay lazy; a job can
     pass a function that writes each one to a table of its run, which keeps every plan small
     and cuts the lineage at the grain boundaries.
 
@@ -171,7 +171,8 @@ def waterfall_parts(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEPT
                                               inputs.category_policy), "lead_times")
     snapshots = supply.reco_snapshots(inputs.reco_snapshots)
     horizon = keep(supply.horizon_forecast(lead_times, snapshots, week), "horizon")
-    lines = keep(supply.purchase_order_lines(inputs.purchase_orders), "po_lines")
+    raised = supply.purchase_order_lines(supply.raised_in_snapshot_weeks(inputs.purchase_orders, week))
+    stock = supply.stock_between(inputs.fc_inventory, week.start, week.end)
     return WaterfallParts(
         week=week, units=recent, day_lanes=day_lanes, lanes=lanes, pairs=pairs,
         products=products, serviceability=serviceability, candidates=candidates, gated=gated,
@@ -179,10 +180,11 @@ def waterfall_parts(inputs: WaterfallInputs, week: ReportWeek, limit: int = DEPT
         lead_times=lead_times, horizon=horizon,
         forecast_gap=supply.forecast_gap(lanes, horizon),
         ndoh_gap=supply.ndoh_gap(horizon),
-        adherence_gap=supply.po_adherence_gap(horizon, lines),
-        lead_time_gap=supply.overdue_receipts_gap(lines, lead_times, week),
+        adherence_gap=supply.po_adherence_gap(horizon, raised),
+        lead_time_gap=supply.overdue_receipts_gap(supply.purchase_order_lines(inputs.purchase_orders),
+                                                  lead_times, week),
         promise_excess=supply.promise_excess(unit_ops.daily_fc_units(day_lanes),
-                                             supply.daily_stock(inputs.fc_inventory)),
+                                             supply.daily_stock(stock)),
         promotions=supply.promotion_units(inputs.offer_sales, week),
         low_depth=low_sales_depth(recent, inputs.sellers, products, inputs.category_policy,
                                   week, limit),

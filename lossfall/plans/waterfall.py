@@ -138,7 +138,8 @@ def promise_excess(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
     week = report_week(as_of)
     t = Tables(spark, folder)
     daily = unit_ops.daily_fc_units(unit_ops.unit_day_lanes(t.fulfill_units, week.start, week.end))
-    return supply.promise_excess(daily, supply.daily_stock(t.fc_inventory))
+    stock = supply.stock_between(t.fc_inventory, week.start, week.end)
+    return supply.promise_excess(daily, supply.daily_stock(stock))
 
 
 def promotion_units(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -159,7 +160,7 @@ def _detail(spark: SparkSession, folder: str, week: ReportWeek, limit: int = 30,
 
     The deduplicated units of the four weeks feed a dozen branches; writing them once runs the
     one shuffle of the unit feed once. The other kept tables (products, lane days, gated lanes,
-    lead times, horizon, order lines, caps, cascade) are written at their own grain, so every
+    lead times, horizon, caps, cascade) are written at their own grain, so every
     plan stays small and a lost executor never sends Spark back to the raw feed. ``series`` is a
     stored series of recommendations, of which the week reads the files dated up to its end.
     """

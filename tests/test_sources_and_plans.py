@@ -86,6 +86,10 @@ def test_date_filters_reach_the_scan(spark, small_tables):
     assert "GreaterThanOrEqual(date_key,20250525)" in plan
     plan = _plan(reports.returns_extract(spark, small_tables))
     assert "GreaterThanOrEqual(approve_max_date_key,20250301)" in plan
+    plan = _plan(jobs.promise_excess(spark, small_tables))
+    assert "GreaterThanOrEqual(day_serial,45802)" in plan and "LessThanOrEqual(day_serial,45808)" in plan
+    plan = _plan(jobs.po_adherence_gap(spark, small_tables))
+    assert "GreaterThanOrEqual(created_at,2025-03-30T00:00)" in plan and "LessThan(created_at,2025-05-25T00:00)" in plan
     plan = _plan(jobs.weekly_lane_units(spark, small_tables))
     assert ("ReadSchema: struct<unit_id:bigint,product_id:string,fc:string,dest_pincode:string,"
             "reserve_ts:timestamp_ntz,status:string,movement_type:string,ingest_ts:timestamp_ntz>"
