@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lossfall.session import run_folder, ship_library
+from lossfall.session import run_folder
+from lossfall.sources.files import read_if_there
 from lossfall.sources.schemas import FULFILL_UNITS
 from lossfall.sources.tables import Tables, table_path
 from lossfall.streaming import units as streams
@@ -25,32 +26,37 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     path = table_path(folder, "fulfill_units")
     name = os.path.basename(path)
     files = spark.read.schema(FULFILL_UNITS).parquet(path).inputFiles()
-    if any(os.path.basename(os.path.dirname(file)) == name for file in files):
-        return streams.read_unit_stream(spark, path)
-    return streams.read_unit_stream(spark, folder, file_name=name)
-
-
-def _run(spark: SparkSession, folder: str, name: str, build, out: str | None) -> DataFrame:
-    ship_library(spark)
-    out = out or run_folder(spark, name)
-    stream = _feed(spark, folder)
-    frame = build(stream)
-    schema = frame.schema
-    table = os.path.join(out, "table")
-    query = streams.run_to_table(frame, table, os.path.join(out, "checkpoint"))
-    query.awaitTermination()
-    return spark.read.schema(schema).parquet(table)
+    if [os.path.basename(file) for file in files] == [name]:
+        return streams.read_unit_stream(spark, folder, file_name=name)
+    return streams.read_unit_stream(spark, path)
 
 
 def streaming_unit_dedup(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return _run(spark, folder, "streaming_unit_dedup", streams.streaming_unit_dedup, out)
+    """The first report of every shipped unit, in the order in which reports arrive."""
+    out = out or run_folder(spark, "streaming_unit_dedup")
+    table = os.path.join(out, "table")
+    streams.first_reports_to(_feed(spark, folder), table, os.path.join(out, "checkpoint")).awaitTermination()
+    return written(spark, table, FULFILL_UNITS)
 
 
 def live_regional_share(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Units per day and destination zone, each day once its late reports are in."""
+    out = out or run_folder(spark, "live_regional_share")
     pincodes = Tables(spark, folder).pincodes
-    return _run(spark, folder, "live_regional_share",
-                lambda s: streams.live_regional_share(s, pincodes), out)
+    streams.regional_share_to(_feed(spark, folder), pincodes, out, os.path.join(out, "checkpoint")).awaitTermination()
+    return written(spark, os.path.join(out, "days"), streams.DAYS)
 
 
 def fc_hourly_dispatch(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return _run(spark, folder, "fc_hourly_dispatch", streams.fc_hourly_dispatch, out)
+    """Units reserved per FC and hour."""
+    out = out or run_folder(spark, "fc_hourly_dispatch")
+    frame = streams.fc_hourly_dispatch(_feed(spark, folder))
+    table = os.path.join(out, "table")
+    streams.run_to_table(frame, table, os.path.join(out, "checkpoint")).awaitTermination()
+    return written(spark, table, frame.schema)
+
+
+def written(spark: SparkSession, table: str, schema) -> DataFrame:
+    """What a stream has written; an empty table if nothing has arrived yet."""
+    found = read_if_there(spark, table, schema)
+    return spark.createDataFrame([], schema) if found is None else found

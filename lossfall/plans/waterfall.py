@@ -25,10 +25,10 @@ from lossfall.operators.waterfall import (
     CASCADE_BUCKETS, STRUCTURAL_BUCKETS, UNIT_MEASURES, WaterfallInputs, recent_units, waterfall_by_bu,
     waterfall_detail, waterfall_parts, waterfall_percent,
 )
-from lossfall.plans.ingest import current_state, merge_in_batches, read_if_there
+from lossfall.plans.ingest import current_state, merge_in_batches
 from lossfall.plans.supply_reports import add_reco_snapshots
 from lossfall.session import run_folder
-from lossfall.sources.files import publish, write_parquet
+from lossfall.sources.files import publish, read_if_there, write_parquet
 from lossfall.sources.tables import Tables
 
 DEFAULT_AS_OF = dt.date(2025, 6, 4)

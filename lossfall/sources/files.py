@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -94,6 +95,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The table in ``path``, or None if that folder doesn't exist. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_dated_snapshots(spark: SparkSession, paths: list[str], schema: StructType, quarantine: str | None = None,
                          date_pattern: str = r"(\d{4}-\d{2}-\d{2})") -> DataFrame:
     """Stack dated CSV files (one per snapshot) into one table with ``file_date``.

@@ -1,26 +1,24 @@
 """Structured Streaming jobs over the unit report feed.
 
-The feed arrives in ingest-time order. Every job keeps its progress and state in a checkpoint
-folder, so a restart resumes after the last committed micro-batch: nothing is lost and nothing
-is counted twice. Windows and days are emitted once, after their allowance has passed, in
-append mode.
+The feed arrives in ingest-time order. Every job keeps its progress in a checkpoint folder, so a restart resumes
+after the last finished micro-batch: nothing is lost and nothing is counted twice. Which units were seen before is looked
+up in the table that the job itself has written, instead of in a state that grows with every unit. A micro-batch that
+was cut short and runs again finds the rows that it has written already and adds only the others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from lossfall.functions.columns import is_regional, normalised
 from lossfall.operators.dims import unique_pincodes
+from lossfall.sources.files import read_if_there, write_parquet
 from lossfall.sources.schemas import FULFILL_UNITS
 
-FIRST_REPORT_STATE = "seen boolean"
-
 
 def read_unit_stream(spark: SparkSession, path: str, files_per_batch: int | None = None,
                      file_name: str | None = None) -> DataFrame:
@@ -33,65 +31,73 @@ def read_unit_stream(spark: SparkSession, path: str, files_per_batch: int | None
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_name:
         reader = reader.option("pathGlobFilter", file_name)
-    return reader.parquet(path)
-
-
-def _earlier(best: pd.DataFrame | None, rows: pd.DataFrame) -> pd.DataFrame | None:
-    """The row with the smallest ``ingest_ts`` of ``best`` and ``rows``; earlier rows win ties."""
-    if not len(rows):
-        return best
-    candidate = rows.sort_values("ingest_ts", kind="stable").head(1)
-    if best is None or candidate["ingest_ts"].iloc[0] < best["ingest_ts"].iloc[0]:
-        return candidate
-    return best
-
-
-def _later(best: pd.DataFrame | None, rows: pd.DataFrame) -> pd.DataFrame | None:
-    """The row with the greatest ``ingest_ts`` of ``best`` and ``rows``; later rows win ties."""
-    if not len(rows):
-        return best
-    candidate = rows.sort_values("ingest_ts", kind="stable").tail(1)
-    if best is None or candidate["ingest_ts"].iloc[0] >= best["ingest_ts"].iloc[0]:
-        return candidate
-    return best
-
-
-# A unit's rows reach these functions as Arrow-sized chunks. Each chunk is reduced to the row
-# it could contribute before the next one is read, so a unit with very many reports (or copies
-# of one report) never has to fit in one pandas frame.
-
-def _first_report(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Emit a unit's earliest report the first time the unit is seen, then remember it."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    first = None
-    for chunk in batches:
-        first = _earlier(first, chunk)
-    if first is None:
-        return
-    state.update((True,))
-    yield first
-
-
-def first_reports(stream: DataFrame, key: str = "unit_id") -> DataFrame:
-    """One row per unit: its earliest report, kept in state so later reports are dropped.
-
-    Within a micro-batch the earliest of a unit's rows is chosen by ``ingest_ts``; across
-    batches the stream's ingest order makes the first batch that holds the unit the earliest.
-    The state is one flag per unit.
-    """
-    return stream.groupBy(key).applyInPandasWithState(
-        _first_report, stream.schema, FIRST_REPORT_STATE, "append", GroupStateTimeout.NoTimeout)
+    # A feed that is partitioned by a date has that date as one more column.
+    return reader.parquet(path).select(*FULFILL_UNITS.fieldNames())
+
+
+def run_batches(stream: DataFrame, save, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Hand every micro-batch to ``save``. With ``available_now`` the query stops after all that is present."""
+    writer = stream.writeStream.foreachBatch(lambda batch, number: save(batch)).option("checkpointLocation", checkpoint)
+    return writer.trigger(**({"availableNow": True} if available_now else {"processingTime": "1 minute"})).start()
+
+
+def earliest_reports(reports: DataFrame) -> DataFrame:
+    """Each unit's report with the smallest ``ingest_ts``."""
+    rest = [c for c in reports.columns if c != "unit_id"]
+    first = reports.groupBy("unit_id").agg(F.min_by(F.struct(*rest), "ingest_ts").alias("first"))
+    return first.select(*(F.col("unit_id") if c == "unit_id" else F.col(f"first.{c}").alias(c) for c in reports.columns))
+
+
+def add_new_units(rows: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
+    """Append those rows whose ``unit_id`` the table doesn't hold yet."""
+    known = read_if_there(rows.sparkSession, table, rows.schema)
+    if known is not None:
+        rows = rows.join(known.select("unit_id"), "unit_id", "left_anti").select(*rows.columns)
+    write_parquet(rows, table, partition_by, mode="append")
 
 
-def streaming_unit_dedup(stream: DataFrame) -> DataFrame:
-    """The first-report copy of every shipped unit; repeats and status updates are dropped."""
-    return first_reports(stream)
+def first_reports_to(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Keep the first report of every unit in ``table``; repeats and status updates are dropped."""
+    return run_batches(stream, lambda batch: add_new_units(earliest_reports(batch), table), checkpoint)
 
 
-ON_TIME_STATE = "counted boolean"
+def regional_share_to(stream: DataFrame, pincodes: DataFrame, out: str, checkpoint: str, allowance_days: int = 2
+                      ) -> StreamingQuery:
+    """Daily regional and national units per destination zone, in the table ``out/days``.
+
+    A report is on time when it arrives before the start of day ``reserve date + allowance + 1``. Each unit counts once, by
+    its earliest on-time report; the counted units lie in ``out/counted`` by day. A day's totals are written once, as soon
+    as the feed's arrival times have passed its allowance, so that no report on time can follow.
+    """
+    counted, days = os.path.join(out, "counted"), os.path.join(out, "days")
+    zones = unique_pincodes(pincodes).select(F.col("pincode").alias("dest_pincode"), normalised(F.col("zone")).alias("zone"))
+    closing = F.date_add("day", allowance_days + 1).cast("timestamp_ntz")
+
+    def save(batch: DataFrame) -> None:
+        spark = batch.sparkSession
+        reports = batch.select("unit_id", F.to_date("reserve_ts").alias("day"), "dest_pincode",
+                               is_regional(F.col("movement_type")).alias("regional"), "ingest_ts")
+        add_new_units(earliest_reports(reports.where(F.col("ingest_ts") < closing)).drop("ingest_ts"), counted, ["day"])
+        units = spark.read.schema(COUNTED).parquet(counted)
+        clock = batch.agg(F.max("ingest_ts")).first()[0]
+        done = read_if_there(spark, days, DAYS)
+        over = units.where(closing <= F.lit(clock).cast("timestamp_ntz")).select("day").distinct()
+        if done is not None:
+            over = over.join(done.select("day").distinct(), "day", "left_anti")
+        # One value for each day that has just closed, by which Spark picks the folders to read.
+        closed = [row[0] for row in over.collect()]
+        per_pincode = units.where(F.col("day").isin(closed)).groupBy("day", "dest_pincode").agg(
+            F.count("*").alias("units"), F.count_if("regional").alias("regional_units"))
+        totals = per_pincode.join(zones, "dest_pincode", "left").groupBy("day", "zone").agg(
+            F.sum("units").alias("units"), F.sum("regional_units").alias("regional_units"))
+        # A few rows for each day, in a single file: either all of a batch's days are there, or none.
+        write_parquet(totals.withColumn("national_units", F.col("units") - F.col("regional_units")).coalesce(1), days, mode="append")
+
+    return run_batches(stream, save, checkpoint)
+
+
+COUNTED = "unit_id bigint, dest_pincode string, regional boolean, day date"
+DAYS = "day date, zone string, units bigint, regional_units bigint, national_units bigint"
 
 
 def _above_watermark(condition):
@@ -103,61 +109,6 @@ def _above_watermark(condition):
     return F.when(F.col("event_ts").isNotNull(), condition).otherwise(F.lit(False))
 
 
-def _first_on_time(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Emit a unit's earliest on-time report once; every batch also emits a clock row.
-
-    The clock row (``counted`` 0) carries the latest arrival time of the unit's reports in the
-    batch, so late reports still move the downstream watermark forward.
-    """
-    counted_before = state.exists
-    clock = first_on_time = None
-    for chunk in batches:
-        clock = _later(clock, chunk)
-        if not counted_before:
-            first_on_time = _earlier(first_on_time, chunk[chunk["ingest_ts"] < chunk["deadline"]])
-    if clock is None:
-        return
-    out = [clock.assign(counted=0)]
-    if first_on_time is not None:
-        out.append(first_on_time.assign(counted=1))
-        state.update((True,))
-    yield pd.concat(out, ignore_index=True)
-
-
-def live_regional_share(stream: DataFrame, pincodes: DataFrame, allowance_days: int = 2
-                        ) -> DataFrame:
-    """Daily regional and national units per destination zone, late reports within allowance.
-
-    A report is on time when it arrives before the start of day ``reserve date + allowance + 1``
-    (its deadline). Each unit counts once, by its earliest on-time report. Counted rows are
-    grouped by their deadline, which is also the event time the watermark follows; clock rows
-    put the arrival time into the same column, so a day is emitted once the feed's arrival
-    clock has passed its deadline, and the last days of a finished feed are emitted too.
-    """
-    day = F.to_date("reserve_ts")
-    deadline = F.date_add(day, allowance_days + 1).cast("timestamp_ntz")
-    reports = stream.select("unit_id", "reserve_ts", "dest_pincode", "movement_type",
-                            "ingest_ts", deadline.alias("deadline"))
-    schema = f"{reports.schema.simpleString()[7:-1]}, counted int"
-    marked = reports.groupBy("unit_id").applyInPandasWithState(
-        _first_on_time, schema, ON_TIME_STATE, "append", GroupStateTimeout.NoTimeout)
-    event = F.when(F.col("counted") == 1, F.col("deadline")).otherwise(F.col("ingest_ts"))
-    zones = unique_pincodes(pincodes).select(F.col("pincode").alias("dest_pincode"),
-                                             normalised(F.col("zone")).alias("zone"))
-    counted = (marked.withColumn("event_ts", event.cast("timestamp"))
-               .withWatermark("event_ts", f"{allowance_days + 1} days")
-               .where(_above_watermark(F.col("counted") == 1)))
-    # No broadcast hint: Spark broadcasts the zone map only while its size estimate stays under
-    # the broadcast threshold, and shuffles both sides otherwise.
-    counted = counted.join(zones, "dest_pincode", "left")
-    regional = is_regional(F.col("movement_type")).cast("long")
-    counts = (counted.groupBy("event_ts", "zone")
-              .agg(F.count(F.lit(1)).alias("units"), F.sum(regional).alias("regional_units")))
-    return counts.select(
-        F.date_sub(F.to_date("event_ts"), allowance_days + 1).alias("day"), "zone", "units",
-        "regional_units", (F.col("units") - F.col("regional_units")).alias("national_units"))
-
-
 def fc_hourly_dispatch(stream: DataFrame, allowance_hours: int = 6) -> DataFrame:
     """Distinct units reserved per FC and clock hour, counting reports that arrive in time.
 

@@ -5,13 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from lossfall.functions.dates import report_week
 from lossfall.plans import reference_sql, reports, streaming as stream_jobs
 from lossfall.plans import waterfall as jobs
-from lossfall.session import ship_library
 from lossfall.sources.tables import Tables
 from lossfall.streaming import units as streams
 
@@ -40,33 +38,31 @@ def _split_feed(spark, small_tables):
 
 
 def test_streams_resume_and_match_batch(spark, small_tables, tmp_path):
-    ship_library(spark)
     con = duckdb_with_tables(small_tables)
     early, late = _split_feed(spark, small_tables)
-    landing = str(tmp_path / "landing")
-    early.coalesce(1).sortWithinPartitions("ingest_ts").write.parquet(os.path.join(landing, "part1"))
-    pincodes = Tables(spark, small_tables).pincodes
-    builders = {
-        "streaming_unit_dedup": streams.streaming_unit_dedup,
-        "live_regional_share": lambda s: streams.live_regional_share(s, pincodes),
-        "fc_hourly_dispatch": streams.fc_hourly_dispatch,
-    }
-    for name, build in builders.items():
-        out = tmp_path / name
-        stream = streams.read_unit_stream(spark, landing + "/*")
-        streams.run_to_table(build(stream), str(out / "t"), str(out / "c")).awaitTermination()
-    late.coalesce(1).sortWithinPartitions("ingest_ts").write.parquet(os.path.join(landing, "part2"))
-    for name, build in builders.items():
-        out = tmp_path / name
-        stream = streams.read_unit_stream(spark, landing + "/*")
-        frame = build(stream)
-        streams.run_to_table(frame, str(out / "t"), str(out / "c")).awaitTermination()
-        result = spark.read.schema(frame.schema).parquet(str(out / "t"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    os.symlink(os.path.join(small_tables, "pincodes.parquet"), landing / "pincodes.parquet")
+    feed = str(landing / "fulfill_units.parquet")
+    names = ("streaming_unit_dedup", "live_regional_share", "fc_hourly_dispatch")
+    for part in (early, late):
+        part.coalesce(1).sortWithinPartitions("ingest_ts").write.mode("append").parquet(feed)
+        found = {name: getattr(stream_jobs, name)(spark, str(landing), out=str(tmp_path / name)) for name in names}
+    for name, result in found.items():
         _, expected = duckdb_rows(con, reference_sql(name))
         diff = differences(spark_rows(result), expected)
         assert not diff, (name, diff)
 
 
+def test_a_batch_that_runs_again_adds_nothing(spark, small_tables, tmp_path):
+    """A stop after a batch was written and before it was recorded: the same rows come once more."""
+    early, _ = _split_feed(spark, small_tables)
+    table = str(tmp_path / "units")
+    for _ in range(2):
+        streams.add_new_units(streams.earliest_reports(early), table)
+    assert spark.read.parquet(table).count() == early.select("unit_id").distinct().count()
+
+
 def test_stream_job_wrapper(spark, small_tables):
     result = stream_jobs.fc_hourly_dispatch(spark, small_tables)
     assert result.columns == ["fc", "window_start", "window_end", "units"]
@@ -115,40 +111,3 @@ def test_approx_sla_quantiles_rank_bounds(spark, small_tables):
             hi = sum(v <= got for v in values)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (key, q)
-
-
-class _State:
-    """A stand-in for Spark's group state in direct calls of the stream functions."""
-
-    def __init__(self, exists=False):
-        self.exists = exists
-        self.value = None
-
-    def update(self, value):
-        self.exists, self.value = True, value
-
-
-def test_stream_functions_reduce_chunks_like_the_whole_group():
-    """Many small chunks with tied report times give the rows the whole group would give."""
-    base = dt.datetime(2025, 5, 5)
-    # Made-up reports of one unit: repeated copies, ties in ingest_ts, late and on-time rows.
-    times = [5, 3, 3, 9, 3, 12, 12, 7, 1, 1, 14, 12]
-    rows = pd.DataFrame({
-        "unit_id": [1] * len(times),
-        "tag": list(range(len(times))),
-        "ingest_ts": [base + dt.timedelta(hours=h) for h in times],
-        "deadline": [base + dt.timedelta(hours=6)] * len(times),
-    })
-    whole = rows.sort_values("ingest_ts", kind="stable")
-    for size in (1, 2, 5, len(rows)):
-        chunks = [rows.iloc[i:i + size] for i in range(0, len(rows), size)]
-        first = list(streams._first_report((1,), iter(chunks), _State()))
-        assert first[0]["tag"].tolist() == whole.head(1)["tag"].tolist()
-        state = _State()
-        out = list(streams._first_on_time((1,), iter(chunks), state))[0]
-        on_time = whole[whole["ingest_ts"] < whole["deadline"]].head(1)
-        assert out["tag"].tolist() == [whole.tail(1)["tag"].iloc[0], on_time["tag"].iloc[0]]
-        assert out["counted"].tolist() == [0, 1] and state.exists
-        again = list(streams._first_on_time((1,), iter(chunks), _State(exists=True)))[0]
-        assert again["counted"].tolist() == [0]
-        assert list(streams._first_report((1,), iter(chunks), _State(exists=True))) == []

@@ -31,15 +31,17 @@ def other_layout(spark, small_tables, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", ["streaming_unit_dedup", "live_regional_share", "fc_hourly_dispatch"])
-def test_streams_read_a_folder_of_files(spark, small_tables, other_layout, tmp_path, name):
-    # The same pincodes for both, so that only the feed's layout differs.
-    one = str(tmp_path / "one")
-    os.mkdir(one)
+def test_streams_read_a_file_a_folder_and_partitions(spark, small_tables, other_layout, tmp_path, name):
+    # The same pincodes for all, so that only the feed's layout differs.
+    one, parts = tmp_path / "one", tmp_path / "parts"
+    for folder in (one, parts):
+        shutil.copytree(os.path.join(other_layout, "pincodes.parquet"), folder / "pincodes.parquet")
     shutil.copy(os.path.join(small_tables, "fulfill_units.parquet"), one)
-    shutil.copytree(os.path.join(other_layout, "pincodes.parquet"), os.path.join(one, "pincodes.parquet"))
+    Tables(spark, small_tables).fulfill_units.withColumn("month", F.month("reserve_ts")).write.partitionBy("month").parquet(
+        str(parts / "fulfill_units.parquet"))
     job = getattr(streaming, name)
-    single, several = (sorted(map(str, job(spark, folder).collect())) for folder in (one, other_layout))
-    assert single and several == single
+    single, several, parted = (sorted(map(str, job(spark, str(folder)).collect())) for folder in (one, other_layout, parts))
+    assert single and several == parted == single
 
 
 def test_new_slots_and_fcs_are_found(spark, other_layout):
