@@ -25,8 +25,8 @@ from lossfall.operators.waterfall import (
     CASCADE_BUCKETS, STRUCTURAL_BUCKETS, UNIT_MEASURES, WaterfallInputs, recent_units, waterfall_by_bu,
     waterfall_detail, waterfall_parts, waterfall_percent,
 )
-from lossfall.plans.ingest import current_state, merge_in_batches
-from lossfall.plans.supply_reports import add_reco_snapshots
+from lossfall.plans.ingest import current_state, merge_by_arrival, take_in_new_reports
+from lossfall.plans.supply_reports import add_reco_files
 from lossfall.session import run_folder
 from lossfall.sources.files import publish, read_if_there, write_parquet
 from lossfall.sources.tables import Tables
@@ -196,11 +196,11 @@ def _state_units(spark: SparkSession, unit_state: str | None, week: ReportWeek
     """The four weeks' shipped units from a unit-state table, or None without one."""
     if unit_state is None:
         return None
-    states = current_state(spark, unit_state)
+    since = week.depth_after + dt.timedelta(days=1)
+    states = current_state(spark, unit_state, since, week.end)
     if states is None:
         raise ValueError(f"no committed version in {unit_state}")
-    return unit_ops.shipped_units_from_state(
-        states, week.depth_after + dt.timedelta(days=1), week.end)
+    return unit_ops.shipped_units_from_state(states, since, week.end)
 
 
 def loss_waterfall_weekly(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
@@ -263,8 +263,8 @@ def waterfall_backfill(spark: SparkSession, folder: str, out: str | None = None,
                        again: bool = False, series: DataFrame | None = None) -> DataFrame:
     """Run the waterfall for every completed week, skipping weeks already written.
 
-    The unit feed is deduplicated once into a table partitioned by reserve date, so each week
-    reads only its own four weeks. Each week's detail goes to a new attempt folder under
+    The latest report of every unit is kept in ``out/unit_state`` from one run to the next. A run takes in only
+    the reports that have arrived since the last one, and each week reads only its own four weeks. Each week's detail goes to a new attempt folder under
     ``out/week_end=YYYY-MM-DD``; only after it is fully written is the attempt recorded in the
     ``out/_ledger`` table. A rerun after a stop skips the weeks in the ledger, and readers see
     only recorded attempts, so a half-written week is never read. The week range defaults to
@@ -274,29 +274,23 @@ def waterfall_backfill(spark: SparkSession, folder: str, out: str | None = None,
     """
     out = out or run_folder(spark, "waterfall_backfill")
     ledger = os.path.join(out, "_ledger")
-    reports = Tables(spark, folder).fulfill_units
+    state = os.path.join(out, "unit_state")
+    units = take_in_new_reports(spark, Tables(spark, folder).fulfill_units, state)
     if first_end is None or last_end is None:
-        weeks = completed_weeks(reports)
+        weeks = completed_weeks(units)
         if not weeks:
             raise ValueError("the unit feed covers no whole week")
         first_end = first_end or weeks[0].end
         last_end = last_end or weeks[-1].end
     done = _done_weeks(spark, ledger)
     finished = set() if done is None or again else {r["week_end"] for r in done.select("week_end").collect()}
-    units_path = os.path.join(run_folder(spark, "waterfall_backfill_units"), "units")
-    units_written = False
     end = first_end
     while end <= last_end:
         if end not in finished:
-            if not units_written:
-                write_parquet(unit_ops.shipped_units(reports, [*unit_ops.LANE_COLUMNS, "seller_id"]),
-                              units_path, partition_by=["reserve_date"])
-                units_written = True
-            units = spark.read.parquet(units_path)
             week = report_week(end + dt.timedelta(days=1))
             attempt = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
             target = os.path.join(out, f"week_end={week.end.isoformat()}", f"attempt={attempt}")
-            detail = _detail(spark, folder, week, units=units, series=series).drop("week_end")
+            detail = _detail(spark, folder, week, units=_state_units(spark, state, week), series=series).drop("week_end")
             write_parquet(detail, target)
             write_parquet(summary_of(spark.read.schema(detail.schema).parquet(target)),
                           os.path.join(out, "summary", f"attempt={attempt}"))
@@ -346,7 +340,7 @@ def weekly_waterfall_run(spark: SparkSession, folder: str, out: str | None = Non
     the next. Finished weeks are skipped, or replaced with ``again``; a file taken in twice counts once.
     """
     out = out or run_folder(spark, "weekly_waterfall_run")
-    series = add_reco_snapshots(spark, Tables(spark, folder).reco_snapshots, os.path.join(out, "recommendations"))
+    series = add_reco_files(spark, Tables(spark, folder).reco_snapshots, os.path.join(out, "recommendations"))
     weeks = os.path.join(out, "weeks")
     waterfall_backfill(spark, folder, weeks, first_end, last_end, again, series)
     newest = _done_weeks(spark, os.path.join(weeks, "_ledger")).groupBy("week_end").agg(F.max("attempt")).collect()
@@ -354,15 +348,15 @@ def weekly_waterfall_run(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def waterfall_from_state(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, out: str | None = None,
-                         batches: int = 6) -> DataFrame:
-    """The week's detail computed from a current-state table of units that is merged batch by batch.
+                         batches: int | None = None) -> DataFrame:
+    """The week's detail computed from a current-state table of units that is merged day by day.
 
-    The feed is merged in order of arrival. The size of the batches doesn't change the result, so a
-    history is taken in with few large ones, and later days one by one.
+    The feed is merged in order of arrival, each date on its own. ``batches`` merges as many ranges of dates instead; the result
+    is the same.
     """
     out = out or run_folder(spark, "waterfall_from_state")
     state = os.path.join(out, "unit_state")
-    merge_in_batches(spark, Tables(spark, folder).fulfill_units, state, batches)
+    merge_by_arrival(spark, Tables(spark, folder).fulfill_units, state, batches)
     detail = loss_waterfall_weekly(spark, folder, as_of, out=out, unit_state=state)
     leading = ["product_id", "dest_pincode", *UNIT_MEASURES, *LOSSES]
     return detail.select(*leading, *(c for c in detail.columns if c not in (*leading, "week_start", "week_end")))

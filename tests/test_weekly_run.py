@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -32,3 +34,29 @@ def test_a_week_that_runs_again_changes_nothing(spark, small_tables, tmp_path):
     assert totals.agg(F.sum("national_units")).first() == detail.agg(F.sum("national_units")).first()
     assert {r[0] for r in totals.select("week_start").distinct().collect()} == {dt.date(2025, 5, 18), dt.date(2025, 5, 25)}
     assert rows(waterfall.weekly_waterfall_run(spark, small_tables, out, last, last, again=True)) == before
+
+
+def test_a_new_week_takes_in_only_new_reports(spark, small_tables, tmp_path):
+    """The first weeks' files, then all: the second run reads what is new and equals a run over everything."""
+    store, out = tmp_path / "store", str(tmp_path / "run")
+    shutil.copytree(small_tables, store)
+    os.remove(store / "fulfill_units.parquet")
+    feed = Tables(spark, small_tables).fulfill_units
+    new = F.col("ingest_ts") >= F.lit("2025-06-01").cast("timestamp_ntz")
+    first, last = dt.date(2025, 5, 24), dt.date(2025, 5, 31)
+    for part, end in ((~new, first), (new, last)):
+        feed.where(part).write.mode("append").parquet(str(store / "fulfill_units.parquet"))
+        totals = waterfall.weekly_waterfall_run(spark, str(store), out, first, end)
+    ledger = spark.read.parquet(f"{out}/weeks/unit_state/_ledger")
+    months = {r["month"] for r in ledger.where("version = 1").collect()}
+    assert "2025-03" not in months and months
+    whole = waterfall.weekly_waterfall_run(spark, small_tables, str(tmp_path / "whole"), first, last)
+    assert rows(totals.where("week_start = '2025-05-25'")) == rows(whole.where("week_start = '2025-05-25'"))
+
+
+def test_repeated_recommendations_of_a_file_are_kept(spark, small_tables, tmp_path):
+    reco = Tables(spark, small_tables).reco_snapshots.limit(50)
+    twice = reco.union(reco)
+    for _ in range(2):
+        series = supply_reports.add_reco_files(spark, twice, str(tmp_path))
+    assert series.count() == 100
