@@ -170,18 +170,22 @@ def conversion_sla(order_units: DataFrame, products: DataFrame, pincodes: DataFr
                  F.sum("units").alias("units")))
 
 
-def approx_sla_quantiles(order_units: DataFrame, products: DataFrame, pincodes: DataFrame,
-                         accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of promised days per business unit and tier.
+def approx_sla_quantiles(order_units: DataFrame, products: DataFrame, pincodes: DataFrame) -> DataFrame:
+    """Median and 90th percentile of promised days per business unit and tier.
 
-    ``percentile_approx`` keeps a bounded quantile summary per group (relative rank error
-    about ``1 / accuracy``), merged map-side, so a hot segment never gathers its rows.
+    Units are counted by product, destination and promised days before they meet a dimension, so a hot product is a few
+    rows there. A segment then has one row for each number of days, and a quantile is the first number that enough of its
+    units don't exceed.
     """
-    rows = order_units.where(F.col("sla").isNotNull()).select("product_key", "dest_pincode", "sla")
+    counted = (order_units.where(F.col("sla").isNotNull()).groupBy("product_key", "dest_pincode", "sla")
+               .agg(F.count("*").alias("units")))
     tiers = unique_pincodes(pincodes).select(F.col("pincode").alias("dest_pincode"), "city_tier")
-    joined = (rows.join(products.select("product_key", "bu"), "product_key", "left")
-              .join(tiers, "dest_pincode", "left"))
-    return joined.groupBy("bu", "city_tier").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("sla", 0.5, accuracy).cast("int").alias("p50"),
-        F.percentile_approx("sla", 0.9, accuracy).cast("int").alias("p90"))
+    by_sla = (counted.join(products.select("product_key", "bu"), "product_key", "left")
+              .join(tiers, "dest_pincode", "left")
+              .groupBy("bu", "city_tier", "sla").agg(F.sum("units").alias("units")))
+    segment = Window.partitionBy("bu", "city_tier")
+    seen = F.sum("units").over(segment.orderBy("sla"))
+    shares = by_sla.select("bu", "city_tier", "sla", "units", (seen / F.sum("units").over(segment)).alias("share"))
+    return shares.groupBy("bu", "city_tier").agg(
+        F.sum("units").alias("n"), F.min(F.when(F.col("share") >= 0.5, F.col("sla"))).cast("int").alias("p50"),
+        F.min(F.when(F.col("share") >= 0.9, F.col("sla"))).cast("int").alias("p90"))
