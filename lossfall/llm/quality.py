@@ -67,12 +67,14 @@ def term_counts(text: str | None) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """Weights and latent directions of the terms, and the labelled vectors with their labels."""
+    """Weights and latent directions of the terms, the labelled vectors with their labels, and the share of label 1
+    among all labels, which is the score of a text without terms."""
 
     weights: np.ndarray
     directions: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
+    base: float
     neighbours: int = 15
     sharpness: float = 8.0
 
@@ -81,11 +83,11 @@ class QualityModel:
         return (rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
     def scores(self, counts: np.ndarray) -> np.ndarray:
-        """The share of the nearest neighbours' weight that stands behind label 1."""
+        """The share of the nearest neighbours' weight that stands behind label 1; ``base`` where there are no terms."""
         near = self.latent(counts) @ self.vectors.T
         top = np.argsort(-near, axis=1, kind="stable")[:, :self.neighbours]
         weight = np.exp(self.sharpness * (np.take_along_axis(near, top, 1) - 1).astype(float))
-        return (weight * self.labels[top]).sum(1) / weight.sum(1)
+        return np.where(counts.any(1), (weight * self.labels[top]).sum(1) / weight.sum(1), self.base)
 
 
 def weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -95,8 +97,8 @@ def weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def fit_quality(sample: list[tuple[str, int]], rank: int = 48) -> QualityModel:
-    """Latent directions and labelled vectors from (text, label) pairs."""
+def fit_quality(sample: list[tuple[str, int]], rank: int = 48, base: float | None = None) -> QualityModel:
+    """Latent directions and labelled vectors from (text, label) pairs; ``base`` is by default their own share of label 1."""
     counts = np.stack([term_counts(text) for text, _ in sample]).astype(np.float32)
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
     rows = weighted(counts, weights)
@@ -104,7 +106,8 @@ def fit_quality(sample: list[tuple[str, int]], rank: int = 48) -> QualityModel:
     top = vectors[:, ::-1][:, :rank]
     directions = top if len(rows) > TERMS else rows.T @ top
     directions = directions / np.maximum(np.linalg.norm(directions, axis=0), 1e-9)
-    model = QualityModel(weights, directions, np.zeros((0, rank), np.float32), np.array([label for _, label in sample]))
+    labels = np.array([label for _, label in sample])
+    model = QualityModel(weights, directions, np.zeros((0, rank), np.float32), labels, labels.mean() if base is None else base)
     model.vectors = model.latent(counts)
     return model
 
@@ -113,9 +116,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None, keep: list[str],
                   threshold: float = 0.3) -> DataFrame:
     """Score every whole text: the columns ``keep``, score (0 to 1) and predicted (1 from ``threshold`` on).
 
-    Null and empty texts have no terms. They are scored like any other: all labelled texts are
-    equally near, and the first few of them vote. With no ``model``, because there was nothing to
-    learn from, every score is 1, so that nothing is rejected unseen.
+    Null, empty and blank texts have no terms and get the share of label 1 among all labels. With no ``model``, because there was
+    nothing to learn from, every score is 1, so that nothing is rejected unseen.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -131,7 +133,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, keep: list[str],
 def learn_quality(docs: DataFrame, labels: DataFrame, each: int = 1500) -> QualityModel | None:
     """Learn from at most ``each`` documents of either label; ``labels`` has doc_id and quality."""
     sample = learning_sample(docs, labels, "doc_id", "text", "quality", each)
-    return fit_quality(sample) if sample else None
+    return fit_quality(sample, base=labels.agg(F.avg("quality")).first()[0]) if sample else None
 
 
 def held_out():

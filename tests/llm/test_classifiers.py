@@ -47,6 +47,7 @@ def test_quality_of_odd_texts(spark):
     docs = spark.createDataFrame(ODD, "doc_id bigint, text string")
     found = quality.score_quality(docs, model, ["doc_id"]).collect()
     assert len(found) == len(ODD) and all(0 <= r["score"] <= 1 for r in found)
+    assert [r["score"] for r in found if r["doc_id"] in (-1, -2)] == [pytest.approx(2 / 3)] * 2
     assert quality.score_quality(docs, None, ["doc_id"]).where("predicted = 1").count() == len(ODD)
 
 
