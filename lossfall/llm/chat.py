@@ -114,14 +114,16 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     Returns ``conversation``, segment, n_turns (given turns), cost, changes (turns relabelled, merged or
     preceded by an empty one) and rendered. A conversation whose turn numbers stay below 1000 is one row with
     segment 0. Longer ones have a row for each thousand, to be joined in order of segment, so that no row
-    outgrows memory. Exact repeats of a row count once. Turns of one number are ordered by role and text;
-    turns without number come last. An unknown role may become any; a null text is empty.
+    outgrows memory. Every turn counts, equal ones too. Turns of one number are ordered by role and text;
+    turns without number come last. A turn without a conversation is one of its own. An unknown role may become any; a null text is
+    empty.
     """
     number = F.col(turn).cast("bigint")
     rows = turns.select(
         F.col(conversation).alias("conversation"), F.coalesce(F.floor(number / BLOCK), F.lit(NEVER)).alias("segment"),
         number.alias("turn"), F.coalesce(F.array_position(F.lit(list(ROLES[1:])), F.lower(F.trim(role))), F.lit(0)).cast(
-            "int").alias("role"), F.col(text).alias("text")).distinct()
+            "int").alias("role"), F.col(text).alias("text"))
+    rows, alone = rows.where("conversation IS NOT NULL"), rows.where("conversation IS NULL")
     segments = rows.groupBy("conversation", "segment").agg(F.count("*").alias("n"))
     several = segments.groupBy("conversation").agg(F.count("*").alias("n")).where("n > 1").select("conversation")
     order = ["conversation", "segment", "turn", "role", "text"]
@@ -150,8 +152,8 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
                 ("conversation", pa.int64()), ("segment", pa.int64()), ("entry", pa.int32()), ("leave", pa.int32()),
                 ("final", pa.bool_())]))
 
-    def rendered(batches):
-        for (one, segment, entry, leave, final), held in conversations_of(batches, 5):
+    def rendered(groups):
+        for (one, segment, entry, leave, final), held in groups:
             path = repair([row[6] for row in held], entry or 0, leave)
             yield pa.RecordBatch.from_pylist([{
                 conversation: one, "segment": 0 if entry is None else segment, "n_turns": len(held),
@@ -160,7 +162,12 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
                     (conversation, pa.int64()), ("segment", pa.int64()), ("n_turns", pa.int64()), ("cost", pa.int64()),
                     ("changes", pa.int64()), ("rendered", pa.string())]))
 
-    same = F.col("a.conversation").eqNullSafe(F.col("b.conversation"))
+    def single(batches):
+        for batch in batches:
+            yield from rendered(((None,) * 5, [(None,) * 6 + turn]) for turn in zip(
+                *(column.to_pylist() for column in batch.columns), strict=True))
+
+    same = F.col("a.conversation") == F.col("b.conversation")
     long = rows.alias("a").join(several.alias("b"), same, "left_semi").repartition("conversation", "segment")
     tables = long.sortWithinPartitions(*order).select("conversation", "segment", "turn", "role").mapInArrow(
         costs, "conversation bigint, segment bigint, costs array<bigint>")
@@ -168,9 +175,11 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
         borders, "conversation bigint, segment bigint, entry int, leave int, final boolean")
     joined = rows.alias("a").join(met.alias("b"), same & (F.col("a.segment") == F.col("b.segment")), "left").select(
         "a.conversation", "a.segment", "entry", "leave", "final", "turn", "role", "text")
-    return joined.repartition("conversation", "segment").sortWithinPartitions(
-        "conversation", "segment", F.col("turn").asc_nulls_last(), "role", "text").mapInArrow(
-        rendered, f"`{conversation}` bigint, segment bigint, n_turns bigint, cost bigint, changes bigint, rendered string")
+    fields = f"`{conversation}` bigint, segment bigint, n_turns bigint, cost bigint, changes bigint, rendered string"
+    grouped = joined.repartition("conversation", "segment").sortWithinPartitions(
+        "conversation", "segment", F.col("turn").asc_nulls_last(), "role", "text")
+    return grouped.mapInArrow(lambda batches: rendered(conversations_of(batches, 5)), fields).unionByName(
+        alone.select("role", "text").mapInArrow(single, fields))
 
 
 def training_chats(spark: SparkSession, folder: str) -> DataFrame:

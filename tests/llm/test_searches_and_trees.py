@@ -80,14 +80,17 @@ def test_chats_are_rendered_alike_in_one_piece_and_in_blocks(spark, monkeypatch)
     # Turns made up for the test.
     roles = ["System ", "user", "user", "assistant", None, "assistant", "assistant", "user", "tool", "system", "user"]
     turns = [(1, i, role, f"t{i}") for i, role in enumerate(roles)] + [(2, 0, "assistant", None), (2, 0, "assistant", None),
-                                                                      (None, 0, "user", "hi"), (3, None, "user", "")]
+                                                                      (None, 0, "user", "hi"), (None, 0, "user", "hi"),
+                                                                      (3, None, "user", "yes"), (3, None, "user", "yes")]
     table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
     whole = {r["conv_id"]: r for r in chat.format_conversations(table).collect()}
     monkeypatch.setattr(chat, "BLOCK", 3)
     parts = sorted(r for r in chat.format_conversations(table).collect() if r["conv_id"] == 1)
     assert len(parts) == 4 and len(whole) == 4
+    assert sum(r["conv_id"] is None for r in chat.format_conversations(table).collect()) == 2
+    assert whole[3]["rendered"] == "<|im_start|>user\nyes\n\nyes<|im_end|>\n"
     assert sum(r["cost"] for r in parts) == whole[1]["cost"]
     assert "".join(r["rendered"] for r in parts).count("<|im_start|>") == \
         "".join(r["rendered"] for r in parts).count("<|im_end|>")
-    assert whole[2]["n_turns"] == 1
+    assert whole[2]["n_turns"] == 2
     assert whole[None]["rendered"] == "<|im_start|>user\nhi<|im_end|>\n"
