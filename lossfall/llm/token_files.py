@@ -17,6 +17,7 @@ import functools
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -61,32 +62,33 @@ class ChunkEncoder:
     def __init__(self, path: str):
         tokenizer = Tokenizer.from_file(path)
         self.model = tokenizer.model
-        self.kind = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.kind, self.code = ("<u2", "H") if tokenizer.get_vocab_size() <= 1 << 16 else ("<u4", "I")
         self.known: dict[str, bytes] = {}
 
     def encode_match(self, match: str) -> bytes:
-        written = match.encode().decode("latin-1").translate(WRITTEN)
-        return np.array([token.id for token in self.model.tokenize(written)], self.kind).tobytes()
-
-    def learn_chunk(self, chunk: str) -> None:
-        """Remember the ids of a chunk and of its matches. A match that is a chunk too has the same ids."""
+        if match.isascii() and match.isprintable():
+            written = match.replace(" ", chr(WRITTEN[ord(" ")]))
+        else:
+            written = match.encode().decode("latin-1").translate(WRITTEN)
+        return array(self.code, [token.id for token in self.model.tokenize(written)]).tobytes()
+
+    def learn_chunk(self, chunk: str) -> bytes:
+        """The ids of a new chunk, which are remembered, as are those of its matches."""
         known = self.known
-        matches = MATCH.findall(chunk)
+        # Most chunks are a word of plain letters after a space, which is one match.
+        matches = [chunk] if chunk.isascii() and chunk.removeprefix(" ").isalpha() else MATCH.findall(chunk)
         for match in matches:
             if match not in known:
                 known[match] = self.encode_match(match)
         if len(matches) > 1:
             known[chunk] = b"".join(map(known.__getitem__, matches))
+        return known[chunk]
 
     def encode(self, text: str) -> bytes:
-        chunks = CHUNK.findall(text)
-        known = self.known
-        for chunk in set(chunks):
-            if chunk not in known:
-                self.learn_chunk(chunk)
-        ids = b"".join(map(known.__getitem__, chunks))
-        if len(known) > REMEMBERED:
-            known.clear()
+        find, learn = self.known.get, self.learn_chunk
+        ids = b"".join([find(chunk) or learn(chunk) for chunk in CHUNK.findall(text)])
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
         return ids
 
 
@@ -113,12 +115,14 @@ class WaveletMatrix:
             bits = (ids >> digit & 1).astype(bool)
             packed = np.packbits(bits, bitorder="little")
             padded = np.zeros(len(ids) // BLOCK + 1, np.uint32)
-            counted = np.add.reduceat(bits, np.arange(0, len(ids), BLOCK), dtype=np.uint32) if len(ids) else []
+            counted = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), BLOCK // 8), dtype=np.uint32) \
+                if len(ids) else np.zeros(0, np.uint32)
             np.cumsum(counted[:len(padded) - 1], out=padded[1:], dtype=np.uint32)
             planes.append(packed)
             ones.append(padded)
-            zeros.append(int(len(ids) - bits.sum()))
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            zeros.append(len(ids) - int(counted.sum()))
+            # Taking by place is about twice as fast as by a mask.
+            ids = np.concatenate([ids.take(np.flatnonzero(~bits)), ids.take(np.flatnonzero(bits))])
         return cls(len(ids), planes, zeros, ones)
 
     def rank(self, plane: int, end: int) -> int:
@@ -172,11 +176,11 @@ class WaveletMatrix:
     def ids(self) -> np.ndarray:
         """All ids in order: each plane, from the last up, tells how its zeros and ones were mixed."""
         found = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
-        for digit, packed in enumerate(reversed(self.planes)):
+        for digit, (packed, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             bits = np.unpackbits(packed, count=self.length, bitorder="little").astype(bool)
-            zeros = self.length - int(bits.sum())
             mixed = np.empty_like(found)
-            mixed[~bits], mixed[bits] = found[:zeros], found[zeros:] | found.dtype.type(1 << digit)
+            mixed[np.flatnonzero(~bits)] = found[:zeros]
+            mixed[np.flatnonzero(bits)] = found[zeros:] | found.dtype.type(1 << digit)
             found = mixed
         return found
 
