@@ -29,6 +29,7 @@ MIX = CHANCE.integers(0, 1 << 63, (BANDS, ROWS), np.uint64) * np.uint64(2) + np.
 STEP = 512
 # The texts and shingles that one comparison takes at most, and the cells of its matrix made at once.
 BLOCK, SHINGLES, CELLS = 1024, 4_000_000, 8_000_000
+SLOTS = 1 << 25
 
 
 def joined_words(text: str | None) -> bytes:
@@ -164,7 +165,7 @@ def confirmed_links(docs: DataFrame, distinct: DataFrame, key: str, text: str, s
         return [xxh128_digest(one) for one in words], [shingle_set(one, shingle).tobytes() for one in words]
 
     wanted = stored(members.select("digest", "first").distinct(), "minhash")
-    texts = docs.select(F.col(key).alias("first"), F.col(text).alias("text")).join(wanted, "first")
+    texts = among(docs.select(F.col(key).alias("first"), F.col(text).alias("text")), wanted, "first").join(wanted, "first")
     # Rows of one key may differ in text.
     full = map_texts(texts, ["digest"], "text", "own binary, shingles binary", sets).where("own = digest").drop("own")
     # Every two blocks of a large bucket meet in one cell.
@@ -175,6 +176,19 @@ def confirmed_links(docs: DataFrame, distinct: DataFrame, key: str, text: str, s
         "bucket", "cell").mapInArrow(compare(percent), "a binary, b binary")
 
 
+def among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key may be among the wanted ones, by a bitmap of hashed keys; few others pass.
+
+    The bitmap has a fixed size (4 MB), so every task can have it, and most rows are dropped before they are shuffled.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    place = F.bitmap_bit_position(slot)
+    bitmap = wanted.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("part", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "part")
+    return found.where(byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0).select(*rows.columns)
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies among all documents: sets of 5-word shingles that are at least 85% alike."""
     return similar_texts(read(spark, folder, "documents"))

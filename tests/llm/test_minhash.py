@@ -61,6 +61,12 @@ def test_missing_and_repeated_keys(spark):
          (5, 97, 4, False), (None, 0, None, True)], key=str)
 
 
+def test_bitmap_keeps_wanted_keys_and_few_others(spark):
+    rows = spark.range(0, 20_000).withColumnRenamed("id", "first")
+    found = minhash.among(rows, rows.where("first % 10 = 3"), "first")
+    assert found.where("first % 10 = 3").count() == 2000 and found.count() < 2050
+
+
 def test_no_documents(spark):
     assert minhash.similar_texts(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
