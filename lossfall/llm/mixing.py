@@ -2,10 +2,11 @@
 
 A classifier learned from labelled texts gives every document its probability of belonging to each
 domain. Each document then gets a rate, the number of times that it should be read in training, such
-that the expected tokens of every domain meet a target. Of all rates that do, those closest to 1 are
-wanted. They follow from one number for each domain, its pull: a document's rate is 1 plus the pulls times
-its own probabilities. The pulls are found by Newton's method, whose every pass over the documents
-sums the domains' expected tokens and how these answer to each pull.
+that the expected tokens of every domain meet a target. The rates are fitted by least squares with
+projected gradients: all start at 1, every pass over the documents sums the domains' expected tokens, and
+each rate then moves against the gradient and back to the least rate allowed. A document's move follows
+from one number for each domain and its own probabilities. So the rates themselves are never stored or
+collected: a task works them out from the short list of moves made so far.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,83 +77,90 @@ def with_domains(docs: DataFrame, model: DomainModel, keep: list[str], text: str
     return map_texts(docs, keep, text, "tokens bigint, domains array<double>", classify)
 
 
-def rate(pulls: list[float], least: float) -> Column:
+def moved(domains: np.ndarray, moves: list[np.ndarray], least: float) -> np.ndarray:
+    """The rates of documents with these probabilities after all ``moves``, one number for each domain.
+
+    Each pass starts ahead of the last rates, in the direction in which they changed (Nesterov's momentum).
+    """
+    before = now = np.ones(len(domains))
+    for number, move in enumerate(moves):
+        ahead = now + momentum(number) * (now - before)
+        before, now = now, np.maximum(least, ahead + domains @ move)
+    return now
+
+
+def momentum(number: int) -> float:
+    return max(0, number - 1) / (number + 2)
+
+
+def rate(moves: list[np.ndarray], least: float) -> Column:
     """The rate of a document from its column ``domains``."""
-    return F.greatest(F.lit(float(least)), F.lit(1.0) + F.aggregate(F.zip_with(
-        F.array(*map(F.lit, pulls)), "domains", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x))
 
+    @F.pandas_udf("double")
+    def rates(domains: pd.Series) -> pd.Series:
+        return pd.Series(moved(np.stack(domains.to_numpy()), moves, least) if len(domains) else [], dtype=float)
 
-def answer(found: DataFrame, pulls: np.ndarray, least: float) -> tuple[float, np.ndarray, np.ndarray]:
-    """What the documents give at ``pulls``: a potential, its gradient and its curvature.
+    return rates("domains")
 
-    The gradient is the expected tokens of each domain.
-    """
-    size = len(pulls)
+
+def expected(found: DataFrame, size: int, moves: list[np.ndarray], least: float) -> np.ndarray:
+    """Tokens by domain after ``moves``; below them, as a square, the tokens that each two domains share at rate 1."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        sums = np.zeros(1 + size + size * size)
+        sums = np.zeros((1 + size, size))
         for batch in batches:
             tokens = batch.column(0).to_numpy(zero_copy_only=False).astype(float)
             domains = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-            move = domains @ pulls
-            free = move >= least - 1
-            sums[0] += tokens @ np.where(free, move + move**2 / 2, least * move - (least - 1)**2 / 2)
-            sums[1:size + 1] += (tokens * np.where(free, 1 + move, least)) @ domains
-            sums[size + 1:] += ((tokens * free)[:, None] * domains).T.dot(domains).ravel()
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "value"])
+            sums[0] += (tokens * moved(domains, moves, least)) @ domains
+            sums[1:] += (tokens[:, None] * domains).T @ domains
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["place", "value"])
 
     parts = found.select("tokens", "domains").mapInArrow(run, "place bigint, value double")
-    sums = np.zeros(1 + size + size * size)
+    sums = np.zeros((1 + size) * size)
     for place, value in parts.groupBy("place").agg(F.sum("value")).collect():
         sums[place] = value
-    return sums[0], sums[1:size + 1], sums[size + 1:].reshape(size, size)
+    return sums.reshape(1 + size, size)
 
 
 def fit_rates(found: DataFrame, names: list[str], targets: list[float] | None, tempering: float = 0.7,
-              least: float = 0.0, close: float = 1e-3) -> list[float]:
-    """The pull of each domain in ``names``; see ``rate``.
-
-    ``targets`` are the domains' wanted shares of all tokens. By default they are the present shares to
-    the power ``tempering``, which lifts small domains. The total is the smallest for which no domain
-    has to shrink. Every domain's difference is measured against its own wanted tokens, or against all
-    tokens if none are wanted. Targets that exclude each other, as no rate may be under ``least``, are
-    missed by as little as possible; a domain that stays more than 1% away is logged.
+              least: float = 0.0, close: float = 1e-3, patience: int = 8) -> list[np.ndarray]:
+    """The moves that bring the documents' rates, all ``least`` or more, to the targets; see ``rate``.
+
+    ``targets`` are the wanted shares of all tokens of the domains in ``names``. By default they are the
+    present shares to the power ``tempering``, which lifts small domains. The total is the smallest for
+    which no domain has to shrink. The fit ends when every domain is within ``close`` of its own wanted
+    tokens (of all tokens, if none are wanted), or when the squares have not fallen for ``patience``
+    passes, as with targets that exclude each other. A domain that stays more than 1% away is logged.
+
+    The squares are weighed by the inverse of what the domains share. All directions are then equally
+    steep, so that the full gradient is a safe step, and a single one is enough where no rate meets its bound.
     """
-    pulls = np.zeros(len(names))
-    value, present, curve = answer(found, pulls, least)
+    size = len(names)
+    sums = expected(found, size, [], least)
+    present, shared = sums[0], sums[1:]
     wanted = np.array(targets if targets is not None else np.maximum(present, 1e-9)**tempering, float)
-    wanted = wanted / wanted.sum()
+    wanted = wanted / max(wanted.sum(), 1e-300)
     wanted *= (present / np.maximum(wanted, 1e-9))[wanted > 0].max(initial=0)
-    total = wanted.sum()
-    if not present.sum() or not total:
-        return pulls.tolist()
-    unit = np.where(wanted > 0, wanted, total)
-    # A slight resistance to large pulls, without which targets that exclude each other have no solution.
-    hold = close * unit**2 / total
-
-    def slope(pulls, now):
-        return now - wanted + hold * pulls
-
-    def height(pulls, value):
-        return value - wanted @ pulls + hold @ pulls**2 / 2
-
-    now, falls = present, True
-    while falls and np.abs(slope(pulls, now) / unit).max() > close / 10:
-        down = slope(pulls, now)
-        scale = 1 / np.sqrt(np.diag(curve) + hold)
-        step = -scale * np.linalg.solve(scale[:, None] * (curve + np.diag(hold)) * scale, scale * down)
-        part, falls = 1.0, False
-        while not falls and part > 1e-6:
-            tried = pulls + part * step
-            there = answer(found, tried, least)
-            falls = height(tried, there[0]) < height(pulls, value) + 1e-4 * part * (down @ step)
-            part /= 2
-        if falls:
-            pulls, (value, now, curve) = tried, there
-    for name, want, off in zip(names, wanted, (now - wanted) / unit, strict=True):
+    if not present.sum() or not wanted.sum():
+        return []
+    unit = np.where(wanted > 0, wanted, wanted.sum())
+    scale = 1 / np.sqrt(np.maximum(np.diag(shared), 1e-9))
+    # The slight addition keeps the inverse finite where two domains are always equally probable.
+    weights = scale[:, None] * np.linalg.inv(scale[:, None] * shared * scale + 1e-6 * np.eye(size)) * scale
+    moves: list[np.ndarray] = []
+    before = now = reached = present
+    lowest, best = np.inf, 0
+    while np.abs((now - wanted) / unit).max() > close and len(moves) < best + patience:
+        ahead = now + momentum(len(moves)) * (now - before)
+        moves.append(weights @ (wanted - ahead))
+        before, now = now, expected(found, size, moves, least)[0]
+        squares = (now - wanted) @ weights @ (now - wanted)
+        if squares < (1 - close) * lowest:
+            lowest, best, reached = squares, len(moves), now
+    for name, want, off in zip(names, wanted, (reached - wanted) / unit, strict=True):
         if abs(off) > 0.01:
             LOG.warning("domain %r is %+.1f%% away from its %.0f wanted tokens", name, 100 * off, want)
-    return pulls.tolist()
+    return moves[:best]
 
 
 def learn_domains(docs: DataFrame, labelled: DataFrame, domain: str, each: int = 400) -> DomainModel:
@@ -172,10 +181,10 @@ def mixing_rates(spark: SparkSession, folder: str, targets: dict[str, float] | N
     model = learn_domains(docs, docs, domain)
     found = stored(with_domains(docs, model, ["doc_id"]), "domains")
     shares = None if targets is None else [targets.get(one, 0.0) for one in model.domains]
-    pulls = fit_rates(found, model.domains, shares)
+    moves = fit_rates(found, model.domains, shares)
     names = F.array(*map(F.lit, model.domains))
     return found.select("doc_id", "tokens", F.get(names, (F.array_position(
-        "domains", F.array_max("domains")) - 1).cast("int")).alias("domain"), rate(pulls, 0.0).alias("rate"))
+        "domains", F.array_max("domains")) - 1).cast("int")).alias("domain"), rate(moves, 0.0).alias("rate"))
 
 
 def mixed(docs: DataFrame, labelled: DataFrame, domain: str = "lang", targets: list[float] | None = None) -> DataFrame:
@@ -185,8 +194,8 @@ def mixed(docs: DataFrame, labelled: DataFrame, domain: str = "lang", targets: l
     """
     model = learn_domains(docs, labelled, domain)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
-    pulls = fit_rates(stored(with_domains(rows, model, []), "domains"), model.domains, targets, least=1.0)
-    rated = with_domains(rows, model, ["row", "doc_id"]).select("row", "doc_id", rate(pulls, 1.0).alias("rate"))
+    moves = fit_rates(stored(with_domains(rows, model, []), "domains"), model.domains, targets, least=1.0)
+    rated = with_domains(rows, model, ["row", "doc_id"]).select("row", "doc_id", rate(moves, 1.0).alias("rate"))
     copies = (F.floor("rate") + (F.coalesce(share("doc_id", 3), F.lit(1.0)) < F.col("rate") % 1).cast("int")).cast("int")
     return rated.select("row", F.explode(F.sequence(F.lit(1), copies)).alias("copy")).select(
         *(F.col("row")[c].alias(c) for c in docs.columns))

@@ -6,6 +6,7 @@ All secrets here are made up for the tests.
 import hashlib
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,14 +124,29 @@ def test_rare_domains_meet_their_own_targets(spark, least):
     rows = [(9_994_900, [1.0, 0.0, 0.0]), (100, [0.0, 1.0, 0.0]), (4000, [0.0, 0.0, 1.0]), (2000, [0.5, 0.0, 0.5])]
     found = spark.createDataFrame(rows, "tokens bigint, domains array<double>")
     present = [sum(n * p[i] for n, p in rows) for i in range(3)]
-    pulls = mixing.fit_rates(found, ["main", "rare", "small"], None, least=least)
-    rates = found.select("tokens", "domains", mixing.rate(pulls, least).alias("rate")).collect()
+    moves = mixing.fit_rates(found, ["main", "rare", "small"], None, least=least)
+    rates = found.select("tokens", "domains", mixing.rate(moves, least).alias("rate")).collect()
     for i in range(3):
         wanted = present[0] * (present[i] / present[0])**0.7
         assert sum(r["tokens"] * r["rate"] * r["domains"][i] for r in rates) == pytest.approx(wanted, rel=0.005)
     assert rates[1]["rate"] == pytest.approx(31.6, rel=0.01)
 
 
+@pytest.mark.parametrize("least,targets", [(0.0, [0.0, 1.0]), (1.0, [0.4, 0.6]), (0.0, [0.7, 0.3])])
+def test_rates_equal_the_least_squares_of_all_rates_on_a_grid(spark, least, targets):
+    tokens, domains = np.array([100, 100]), np.array([[0.9, 0.1], [0.5, 0.5]])
+    found = spark.createDataFrame([(int(n), p.tolist()) for n, p in zip(tokens, domains, strict=True)],
+                                  "tokens bigint, domains array<double>")
+    moves = mixing.fit_rates(found, ["a", "b"], targets, least=least, close=1e-4, patience=40)
+    rates = [r[0] for r in found.select(mixing.rate(moves, least)).collect()]
+    present, share = tokens @ domains, np.array(targets)
+    wanted = share * max(p / t for p, t in zip(present, share, strict=True) if t)
+    weights = np.linalg.inv((tokens[:, None] * domains).T @ domains)
+    grid = np.stack(np.meshgrid(*[np.arange(least, 6, 0.01)] * 2), axis=-1).reshape(-1, 2)
+    off = (grid * tokens) @ domains - wanted
+    assert rates == pytest.approx(grid[((off @ weights) * off).sum(1).argmin()], abs=0.02)
+
+
 def test_sources_of_one_language_meet_their_targets(spark, tmp_path):
     texts = {"news": "the minister said on monday " * 5, "code": "for (int i = 0; i < n; i++) " * 5}
     rows = [(i, texts[source], "en", source) for i, source in enumerate(["news"] * 30 + ["code"] * 10)]
