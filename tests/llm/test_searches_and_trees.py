@@ -33,6 +33,11 @@ def test_search_with_few_or_no_rows(spark):
     assert nearest.top_inner_products(table.where("false"), "true").count() == 0
 
 
+def leaves(text):
+    """The distinct pieces of 12 characters of every line."""
+    return {line[i:i + 12] for line in text.split("\n") for i in range(0, len(line), 12)}
+
+
 def test_trees_tell_equal_edited_and_foreign_texts(spark):
     texts = [None, "", "a", "same\n\ntext", "same\n\ntext", "same\n\n\ntext", "é\U0001f600" * 40, "one line. " * 300]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id bigint, text string, next string")
@@ -47,6 +52,9 @@ def test_trees_tell_equal_edited_and_foreign_texts(spark):
         assert found[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
         assert (found[i]["fingerprint"] == found[i]["edited_fingerprint"]) == (text == edited)
         assert (found[i]["changed_section"] == 0) == (text == edited)
+        for other, near in ((edited, "near_edited"), (after, "near_next")):
+            a, b = leaves(text), leaves(other)
+            assert found[i][near] == (2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0)
     assert found[3]["near_next"] == 1.0
 
 
@@ -55,6 +63,10 @@ def test_the_next_document_is_found_across_ranges(spark, monkeypatch):
     docs = spark.createDataFrame([(i, str(i)) for i in (5, 10, 12, 30, 39)], "doc_id bigint, text string")
     found = {r["text"]: r["next"] for r in merkle.with_next(docs, "doc_id", "text").collect()}
     assert found == {"5": "10", "10": "12", "12": "30", "30": "39", "39": "5"}
+    tied = spark.createDataFrame([(5, "b"), (10, "d"), (10, "c"), (None, "a"), (None, None)], "doc_id bigint, text string")
+    found = {r["text"]: r["next"] for r in merkle.with_next(tied, "doc_id", "text").collect()}
+    assert found == {None: "a", "a": "b", "b": "c", "c": "d", "d": None}
+    assert merkle.fingerprint_edits(tied.where("false")).count() == 0
 
 
 def cheapest(roles, last=0):
