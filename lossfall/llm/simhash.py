@@ -176,7 +176,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                     np.repeat(found, made.shape[1]).view(np.int64))], ["bucket", "fingerprint"])
 
     distinct = marked.groupBy("fingerprint").agg(F.min(key).alias("first"))
-    dealt = distinct.select("fingerprint").mapInArrow(variants, "bucket bigint, fingerprint bigint")
+    # Spark joins small results of a shuffle into few tasks, but here each row becomes some 200.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = distinct.select("fingerprint").repartition(tasks, "fingerprint").mapInArrow(
+        variants, "bucket bigint, fingerprint bigint")
     links = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(link(distance), "a bigint, b bigint")
     roots = components(links).select(F.col("node").alias("fingerprint"), "root")
     rooted = distinct.join(roots, "fingerprint", "left").select(
