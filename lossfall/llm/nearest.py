@@ -2,13 +2,15 @@
 
 Every vector is keyed by its nearest pivot and its distance from it, and the vectors of a pivot are kept
 in order of that distance, in blocks: annuli around the pivot. The triangle inequality bounds how close
-any vector of an annulus can be to a query, and so its inner product. A query skips each annulus whose
-bound is below the worst score that it holds. It starts with the scores of a small sample of vectors.
+any vector of an annulus can be to a query, and so its inner product. A query visits the annuli outwards
+from the most promising one, and stops at the first whose bound is below the worst score that it holds. It
+starts with the scores of a small sample of vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lossfall.llm.texts import read, share, stored
 
-SAMPLE, PIVOTS, BLOCK, PENDING = 4096, 64, 1024, 500_000
+SAMPLE, PIVOTS, BLOCK, HELD, PENDING = 4096, 64, 1024, 32, 500_000
 BLOCK_FIELDS = ("pivot int, nearest double, farthest double, longest double, ids array<bigint>, vectors binary")
 
 
@@ -111,40 +113,58 @@ class Queries:
             if len(ids) >= self.k:
                 self.least[part] = np.partition(scores, -self.k, axis=1)[:, -self.k]
 
-    def search(self, batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        """Each query's k best within the blocks of one task."""
-        least, found = self.least.copy(), [(np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0))]
-        pending = 0
-
-        def settled():
-            query, ids, scores = (np.concatenate(c) for c in zip(*found, strict=True))
-            kept = best(query, ids, scores, self.k)
-            query, ids, scores = query[kept], ids[kept], scores[kept]
-            full = np.flatnonzero(np.bincount(query, minlength=len(least)) == self.k)
-            least[full] = np.maximum(least[full], scores[np.searchsorted(query, full, "right") - 1])
-            return query, ids, scores
+    def bounds(self, block: dict) -> np.ndarray:
+        """The largest inner product that each query can have with a vector of the block."""
+        away = self.away[:, block["pivot"]]
+        gap = np.maximum(0, np.maximum(block["nearest"] - away, away - block["farthest"]) - 1e-6)
+        # |q - x| >= gap, and 2qx = |q|^2 + |x|^2 - |q - x|^2. Scores are whole numbers.
+        return (self.length**2 + block["longest"]**2 - gap**2) / 2 + 0.5
 
-        for batch in batches:
-            for block in (row for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist()):
-                away = self.away[:, block["pivot"]]
-                gap = np.maximum(0, np.maximum(block["nearest"] - away, away - block["farthest"]) - 1e-6)
-                # |q - x| >= gap, and 2qx = |q|^2 + |x|^2 - |q - x|^2. Scores are whole numbers.
-                bound = (self.length**2 + block["longest"]**2 - gap**2) / 2 + 0.5
-                asking = np.flatnonzero(bound >= least)
-                if not len(asking):
-                    continue
-                ids = np.array(block["ids"])
-                rows = np.frombuffer(block["vectors"], "<f8").reshape(len(ids), -1)
-                scores = self.rows[asking] @ rows.T
-                query, place = np.nonzero((scores >= least[asking, None]) & (ids != self.ids[asking, None]))
-                found.append((asking[query], ids[place], scores[query, place]))
-                pending += len(query)
-                if pending > PENDING:
-                    found, pending = [settled()], 0
-        query, ids, scores = settled()
+    def search(self, batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        """Each query's k best within the blocks of one task, of which ``HELD`` are in memory at a time."""
+        self.found = [(np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0))]
+        least = self.least.copy()
+        rows = (row for batch in batches for i in range(batch.num_rows) for row in batch.slice(i, 1).to_pylist())
+        while blocks := list(islice(rows, HELD)):
+            self.expand(blocks, least)
+        query, ids, scores = self.settle(least)
         yield pa.RecordBatch.from_arrays([pa.array(self.ids[query]), pa.array(ids), pa.array(scores.astype(np.int64))],
                                          ["query_id", "vec_id", "score"])
 
+    def expand(self, blocks: list[dict], least: np.ndarray) -> None:
+        """Let every query visit the blocks by falling bound until one is below its entry in ``least``."""
+        bounds = np.stack([self.bounds(block) for block in blocks], axis=1)
+        order = np.argsort(-bounds, axis=1)
+        going = np.arange(len(self.ids))
+        for step in range(len(blocks)):
+            going = going[bounds[going, order[going, step]] >= least[going]]
+            if not len(going):
+                break
+            for number in np.unique(order[going, step]):
+                self.compare(blocks[number], going[order[going, step] == number], least)
+            self.settle(least)
+
+    def compare(self, block: dict, asking: np.ndarray, least: np.ndarray) -> None:
+        ids = np.array(block["ids"])
+        rows = np.frombuffer(block["vectors"], "<f8").reshape(len(ids), -1)
+        for at in range(0, len(asking), PENDING // BLOCK):
+            part = asking[at:at + PENDING // BLOCK]
+            scores = self.rows[part] @ rows.T
+            query, place = np.nonzero((scores >= least[part, None]) & (ids != self.ids[part, None]))
+            self.found.append((part[query], ids[place], scores[query, place]))
+            if sum(len(one[0]) for one in self.found[1:]) > PENDING:
+                self.settle(least)
+
+    def settle(self, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keep only each query's k best so far, and raise ``least`` to the worst of them."""
+        query, ids, scores = (np.concatenate(c) for c in zip(*self.found, strict=True))
+        kept = best(query, ids, scores, self.k)
+        query, ids, scores = query[kept], ids[kept], scores[kept]
+        full = np.flatnonzero(np.bincount(query, minlength=len(least)) == self.k)
+        least[full] = np.maximum(least[full], scores[np.searchsorted(query, full, "right") - 1])
+        self.found = [(query, ids, scores)]
+        return query, ids, scores
+
 
 def top_inner_products(vectors: DataFrame, is_query: str, key: str = "vec_id", vector: str = "embedding", k: int = 5,
                        scale: float = 256.0, block: int = 8192) -> DataFrame:
@@ -153,7 +173,7 @@ def top_inner_products(vectors: DataFrame, is_query: str, key: str = "vec_id", v
     Components are floor(scale * x) and scores whole numbers, exact while they are below 2^53. Returns
     query_id, rank (from 1), vec_id and score, ties by the smaller id, and fewer than k rows where there are
     fewer others. Rows without a key, without a vector or with a null or non-finite component take no part.
-    A shorter vector counts as if zeros followed. A row never finds rows of its own key.
+    A shorter vector, or an empty one, counts as if zeros followed. A row never finds rows of its own key.
 
     Queries are read in blocks of about ``block``; each is sent to all tasks and answered in one pass over
     the index. So no task and not the driver holds all queries.
@@ -163,6 +183,7 @@ def top_inner_products(vectors: DataFrame, is_query: str, key: str = "vec_id", v
         F.col("id").isNotNull() & F.col("vector").isNotNull() & F.forall(
             "vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
     count, asking, size = valid.agg(F.count("*"), F.count_if("asks"), F.max(F.size("vector"))).first()
+    size = max(1, size or 0)
     if not asking:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
 

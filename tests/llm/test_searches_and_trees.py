@@ -4,6 +4,7 @@ import hashlib
 import itertools
 
 import numpy as np
+import pyarrow as pa
 
 from lossfall.llm import chat, merkle, nearest
 
@@ -31,6 +32,21 @@ def test_search_with_few_or_no_rows(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in nearest.top_inner_products(table, "vec_id = 0").collect()] == [(0, 1, 1, 256 * 512)]
     assert nearest.top_inner_products(table.where("false"), "true").count() == 0
+    empty = spark.createDataFrame([(0, []), (1, []), (2, [])], "vec_id bigint, embedding array<float>")
+    assert sorted(tuple(r) for r in nearest.top_inner_products(empty, "vec_id = 1").collect()) == [(1, 1, 0, 0), (1, 2, 2, 0)]
+
+
+def test_queries_stop_at_the_first_annulus_out_of_reach():
+    rows = np.array([[float(x), 0.0] for x in range(40)])
+    blocks = [{"pivot": 0, "nearest": rows[i, 0], "farthest": rows[i + 3, 0], "longest": rows[i + 3, 0],
+               "ids": list(range(i, i + 4)), "vectors": rows[i:i + 4].tobytes()} for i in range(0, 40, 4)]
+    queries = nearest.Queries(np.array([100]), np.array([[38.0, 0.0]]), np.zeros((1, 2)), 2)
+    visited = []
+    compare = queries.compare
+    queries.compare = lambda block, *rest: (visited.append(block["ids"][0]), compare(block, *rest))
+    table = pa.RecordBatch.from_pylist(blocks)
+    found, = queries.search([table])
+    assert found["vec_id"].to_pylist() == [39, 38] and visited == [36]
 
 
 def leaves(text):
