@@ -3,7 +3,8 @@
 Beside fixed patterns, source code and configuration are read as pairs of a name and a literal
 (``db_pwd = "..."``, ``"clientSecret": "..."``, ``export API_TOKEN=...``). A name used as a value
 stands for the literal it was given before, so ``key = "..."; login(password=key)`` is found as
-well. A literal counts by how sensitive the name is that it ends up in and by how little it looks
+well. The name of a function that is called is no value; its literal arguments are, as in
+``db_pwd = getenv("X", "...")`` and ``setPassword("...")``. A literal counts by how sensitive the name is that it ends up in and by how little it looks
 like an ordinary word or a placeholder.
 """
 
@@ -36,11 +37,20 @@ PHRASE = re.compile(r"pass[_-]?phrase", re.IGNORECASE)
 TYPE = r"""&?(?:'[a-z]+\x20)?[A-Za-z_][A-Za-z_.]*+(?:\[[^"'=;\n]{0,60}\]|<[^"'=;\n]{0,60}>)?[?*!]?"""
 # Letters before a quote, as in b"..."; texts with fields to fill in, f"{...}", are no literals.
 PREFIX = r"""(?:[bBrRuUL@]{1,2}8?|[fFrR$@]{1,2}(?=(?P<quote>["'])(?:(?!(?P=quote))[^{\n])*+(?P=quote)))?"""
+# A value may start on the next line if it is quoted.
+BREAK = r"""(?:\(?[\x20\t]*\\?\r?\n[\x20\t]*(?=[A-Za-z@$]{0,2}8?["']))?"""
 PAIR = re.compile(r"""(?<![\w$.-])-*+([A-Za-z_$][\w$.-]{0,99})["'\]]{0,2}[\x20\t]*"""
                   rf"""(?:(?::[\x20\t]*(?P<type>{TYPE}(?:\x20?\|\x20?{TYPE}){{0,5}})|(?<=[\x20\t])string)"""
                   r"""(?:[\x20\t]*=(?=[\x20\t]*[A-Za-z@$]{0,2}8?["'`])|[\x20\t]+=(?=[\x20\t]))|:=|=>|[:=])[\x20\t]*"""
-                  rf"""(?:{PREFIX}(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)')"""
-                  r"""|(?P<bare>[^\s"',;(){}\[\]]+))""", re.ASCII)
+                  rf"""{BREAK}(?:{PREFIX}(?:\"{{3}}(?P<triple>(?:[^"\\]|\\.|"(?!""))*+)\"{{3}}"""
+                  r"""|'{3}(?P<third>(?:[^'\\]|\\.|'(?!''))*+)'{3}"""
+                  r"""|"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)')"""
+                  r"""|(?P<bare>[^\s"',;(){}\[\]]++)(?!\())""", re.ASCII)
+# A call whose result gets a name, or one that sets a value; the arguments may be literals and plain names.
+ARGUMENTS = r"""\((?P<arguments>(?:[^"'()\n]|"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+')*+)\)"""
+CALL = re.compile(r"""(?<![\w$.-])(?:([A-Za-z_$][\w$.-]{0,99})["'\]]{0,2}[\x20\t]*(?::=|[:=])[\x20\t]*(?:(?:new|await)\x20)?"""
+                  r"""[A-Za-z_$][\w$.:]{0,99}|(?:[\w$]{1,99}\.){0,5}((?:set|with)_?[A-Za-z]\w{0,99}))""" + ARGUMENTS, re.ASCII)
+ARGUMENT = re.compile(r"""(?<![^\s,(])(?:"((?:[^"\\]|\\.)*+)"|'((?:[^'\\]|\\.)*+)')""")
 THRESHOLD = 0.5
 
 
@@ -87,6 +97,13 @@ def named_literals(text: str) -> list[Span]:
         constants[name] = literal
         if name_weight(name) * literal_weight(literal[0], PHRASE.search(name) is not None) >= THRESHOLD:
             found[literal[1:]] = Span(literal[1], 3, literal[2], literal[1])
+    for call in CALL.finditer(text):
+        weight = name_weight(call[1] or call[2])
+        for literal in ARGUMENT.finditer(text, *call.span("arguments")) if weight else ():
+            value, (start, end) = literal[literal.lastindex], literal.span(literal.lastindex)
+            # An argument that is a sensitive name, or written in capitals, only tells where the secret is kept.
+            if not name_weight(value) and not value.isupper() and weight * literal_weight(value) >= THRESHOLD:
+                found[start, end] = Span(start, 3, end, start)
     return list(found.values())
 
 
@@ -121,7 +138,7 @@ def redacted(text: str, spans: list[Span], mark: str) -> str:
 
 
 def scan_secrets(docs: DataFrame, keep: list[str], text: str = "text", mark: str | None = None) -> DataFrame:
-    """Find the secrets of every whole text; a null text counts as empty.
+    """Find the secrets of every whole text; a null text counts as empty, and repeated rows stay repeated.
 
     Returns the columns ``keep``; n_assign, n_access and n_hex; base_sha256 of the fixed patterns'
     findings and all findings as ``spans``, each written kind:start:end (characters, end exclusive) and

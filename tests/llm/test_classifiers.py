@@ -5,6 +5,7 @@ All secrets here are made up for the tests.
 
 import hashlib
 import os
+import time
 
 import numpy as np
 import pytest
@@ -89,6 +90,27 @@ def test_typed_names_take_constants_and_templates_are_no_secrets():
     assert spans('db_pwd = f"{user.name}-{host}"; db_pwd: str') == []
 
 
+@pytest.mark.parametrize("text", [
+    'db_pwd = os.getenv("X", "{}")', 'dbPwd = new Hidden("{}");', 'user.setPassword("{}")', "conn.with_pwd('{}', 5)",
+    'db_pwd = """{}"""', "db_pwd = '''{}'''", 'db_pwd = (\n    "{}"\n)', 'db_pwd = \\\n  "{}"', '"db_pwd":\n  "{}"',
+])
+def test_arguments_and_long_literals(text):
+    assert spans(text.format("Zx81vbnm9Qw")) == [("named", "Zx81vbnm9Qw")]
+
+
+def test_functions_and_places_are_no_secrets():
+    assert spans('db_pwd = os.getenv("DB_PWD_1"); db_pwd = vault.read2("db/Password1"); db_pwd = load_It2(path)') == []
+    assert spans('db_pwd:\n  user: Zx81vbnm9Qw') == []
+
+
+@pytest.mark.parametrize("piece", ["db_pwd = f(", 'pwd="', "setPwd('", "a.", "pwd = '''", 'pwd = """ "" ', "pwd:\n",
+                                   "x" * 50 + ".", "pwd=(", 'f("a", '])
+def test_long_texts_take_time_in_proportion(piece):
+    began = time.process_time()
+    secrets.find_secrets("pwd " + piece * (200_000 // len(piece)))
+    assert time.process_time() - began < 5
+
+
 def test_only_passphrases_have_spaces():
     phrase = "correct horse battery staple"
     for name in ("passphrase", "sslPassPhrase", "KEY_PASSPHRASE"):
@@ -102,6 +124,8 @@ def test_scan_of_odd_texts_and_masking(spark):
     found = {r["doc_id"]: r for r in secrets.scan_secrets(docs, ["doc_id"]).collect()}
     assert found[1]["base_sha256"] == found[2]["base_sha256"] == hashlib.sha256(b"").hexdigest()
     assert found[3]["spans"] == "assign:2:18"
+    assert secrets.scan_secrets(docs.union(docs), ["doc_id"]).count() == 6
+    assert secrets.scan_secrets(docs.where("false"), ["doc_id"]).count() == 0
     clean = {r["doc_id"]: r for r in secrets.without_secrets(docs).collect()}
     assert clean[1]["text"] is None and clean[3]["text"] == "é secret=[secret] x"
     assert clean[3]["n_chars"] == len(clean[3]["text"]) and clean[3]["spans"] == "own"
