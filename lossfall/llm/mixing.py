@@ -103,6 +103,14 @@ def rate(moves: list[np.ndarray], least: float) -> Column:
     return rates("domains")
 
 
+def with_rates(docs: DataFrame, model: DomainModel, moves: list[np.ndarray], least: float, keep: list[str],
+               text: str = "text") -> DataFrame:
+    """The columns ``keep`` and the rate, straight from each whole text."""
+    held = docs.sparkSession.sparkContext.broadcast(model)
+    return map_texts(docs, keep, text, "rate double", lambda texts: [
+        moved(held.value.probabilities(np.stack([trigrams(one or "") for one in texts])), moves, least)])
+
+
 def expected(found: DataFrame, size: int, moves: list[np.ndarray], least: float) -> np.ndarray:
     """Tokens by domain after ``moves``; below them, as a square, the tokens that each two domains share at rate 1."""
 
@@ -195,7 +203,7 @@ def mixed(docs: DataFrame, labelled: DataFrame, domain: str = "lang", targets: l
     model = learn_domains(docs, labelled, domain)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text")
     moves = fit_rates(stored(with_domains(rows, model, []), "domains"), model.domains, targets, least=1.0)
-    rated = with_domains(rows, model, ["row", "doc_id"]).select("row", "doc_id", rate(moves, 1.0).alias("rate"))
+    rated = with_rates(rows, model, moves, 1.0, ["row", "doc_id"])
     copies = (F.floor("rate") + (F.coalesce(share("doc_id", 3), F.lit(1.0)) < F.col("rate") % 1).cast("int")).cast("int")
     return rated.select("row", F.explode(F.sequence(F.lit(1), copies)).alias("copy")).select(
         *(F.col("row")[c].alias(c) for c in docs.columns))
