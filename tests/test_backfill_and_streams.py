@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 
 from pyspark.sql import functions as F
 
@@ -111,3 +112,18 @@ def test_approx_sla_quantiles_rank_bounds(spark, small_tables):
             hi = sum(v <= got for v in values)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (key, q)
+
+
+def test_weeks_run_side_by_side_on_shared_tables(spark, small_tables, tmp_path, monkeypatch):
+    """Each week waits for the other before it begins, and both get the same standing tables."""
+    both, detail, standing = threading.Barrier(2, timeout=60), jobs._detail, []
+
+    def detail_of_both(*args, **options):
+        standing.append(options["standing"])
+        both.wait()
+        return detail(*args, **options)
+
+    monkeypatch.setattr(jobs, "_detail", detail_of_both)
+    weeks = jobs.waterfall_backfill(spark, small_tables, str(tmp_path / "run"), dt.date(2025, 5, 24), dt.date(2025, 5, 31))
+    assert weeks.select("week_end").distinct().count() == 2
+    assert len(standing) == 2 and standing[0] is standing[1]
