@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import shutil
+import threading
 
 from pyspark.sql import functions as F
 
@@ -39,8 +39,10 @@ def test_a_week_that_runs_again_changes_nothing(spark, small_tables, tmp_path):
 def test_a_new_week_takes_in_only_new_reports(spark, small_tables, tmp_path):
     """The first weeks' files, then all: the second run reads what is new and equals a run over everything."""
     store, out = tmp_path / "store", str(tmp_path / "run")
-    shutil.copytree(small_tables, store)
-    os.remove(store / "fulfill_units.parquet")
+    store.mkdir()
+    for name in os.listdir(small_tables):
+        if name != "fulfill_units.parquet":
+            os.symlink(os.path.join(small_tables, name), store / name)
     feed = Tables(spark, small_tables).fulfill_units
     new = F.col("ingest_ts") >= F.lit("2025-06-01").cast("timestamp_ntz")
     first, last = dt.date(2025, 5, 24), dt.date(2025, 5, 31)
@@ -60,3 +62,19 @@ def test_repeated_recommendations_of_a_file_are_kept(spark, small_tables, tmp_pa
     for _ in range(2):
         series = supply_reports.add_reco_files(spark, twice, str(tmp_path))
     assert series.count() == 100
+
+
+def test_due_weeks_run_together_with_the_same_totals(spark, small_tables, tmp_path, monkeypatch):
+    """Two weeks in one run, each of which waits for the other before it begins, equal two runs of one week."""
+    first, last = dt.date(2025, 5, 24), dt.date(2025, 5, 31)
+    for end in (first, last):
+        apart = waterfall.weekly_waterfall_run(spark, small_tables, str(tmp_path / "apart"), end, end)
+    both, detail = threading.Barrier(2, timeout=60), waterfall._detail
+
+    def detail_of_both(*args, **options):
+        both.wait()
+        return detail(*args, **options)
+
+    monkeypatch.setattr(waterfall, "_detail", detail_of_both)
+    together = waterfall.weekly_waterfall_run(spark, small_tables, str(tmp_path / "together"), first, last)
+    assert rows(together) == rows(apart)
