@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from lossfall.plans import supply_reports, waterfall
 from lossfall.sources.tables import Tables
 
+from compare import differences, spark_rows
+
 
 def rows(frame):
     return sorted(map(str, frame.collect()))
@@ -78,3 +80,21 @@ def test_due_weeks_run_together_with_the_same_totals(spark, small_tables, tmp_pa
     monkeypatch.setattr(waterfall, "_detail", detail_of_both)
     together = waterfall.weekly_waterfall_run(spark, small_tables, str(tmp_path / "together"), first, last)
     assert rows(together) == rows(apart)
+
+
+def test_weeks_of_a_group_pass_through_the_waterfall_once(spark, small_tables, tmp_path, monkeypatch):
+    """Three weeks in one group are worked out together, and each equals the week on its own."""
+    detail, groups = waterfall._detail, []
+
+    def counted(*args, **options):
+        groups.append(args[2])
+        return detail(*args, **options)
+
+    monkeypatch.setattr(waterfall, "_detail", counted)
+    ends = [dt.date(2025, 5, 17), dt.date(2025, 5, 24), dt.date(2025, 5, 31)]
+    together = waterfall.waterfall_backfill(spark, small_tables, str(tmp_path / "run"), ends[0], ends[-1], at_once=1)
+    assert [[week.end for week in group] for group in groups] == [ends]
+    for week in groups[0]:
+        apart = detail(spark, small_tables, week)
+        mine = together.where(F.col("week_end") == week.end).select(*apart.columns)
+        assert mine.count() and not differences(spark_rows(mine), spark_rows(apart))
