@@ -87,34 +87,36 @@ def fulfillment_flows(reports: DataFrame, order_units: DataFrame, products: Data
     Each unit is counted once (its latest report) and carries the summed amount of the order
     units of its item and shipment, so a unit with several order rows adds all their amounts
     but is still one unit. Counting rows after that is the distinct count.
+
+    The seller's class is looked up first, so that units are grouped once, by short keys. Titles and
+    other attributes only join finished groups: nothing wide is ever hashed, sorted or shuffled.
     """
     units = shipped_units(reports, ["order_item_id", "shipment_id", "product_key", "seller_id",
                                     "service_profile", "movement_type", "new_movement_type",
                                     "fc", "dest_pincode"], since=since)
     with_revenue = units.join(revenue_per_shipment(order_units),
                               ["order_item_id", "shipment_id"], "left")
-    grouped = (with_revenue
-               .groupBy("product_key", "seller_id", "service_profile", "movement_type",
+    seller_type = F.when(F.col("is_first_party") == 1, "Alpha").otherwise("Non-Alpha")
+    grouped = (with_revenue.join(sellers.select("seller_id", "is_first_party"), "seller_id", "left")
+               .groupBy("product_key", seller_type.alias("seller_type"), "service_profile", "movement_type",
                         "new_movement_type", "fc", "dest_pincode",
                         F.col("reserve_date").alias("sales_date"), "status")
                .agg(F.count(F.lit(1)).alias("units"), F.sum("revenue").alias("revenue")))
-    first_party = sellers.select("seller_id", "is_first_party")
-    seller_type = F.when(F.col("is_first_party") == 1, "Alpha").otherwise("Non-Alpha")
     pins = unique_pincodes(pincodes).select(F.col("pincode").alias("dest_pincode"),
                                             F.col("zone").alias("dest_zone"))
     sources = fc_zones(pincodes).select("fc", F.col("zone").alias("source_zone"))
-    dims = products.select("product_key", "product_id", "title", "brand", "bu", "super_category",
-                           "category", "sub_category", "vertical")
+    # A repeated product row counts its units again, without a second row in the report.
+    dims = (products.groupBy("product_key", "product_id", "title", "brand", "bu", "super_category",
+                             "category", "sub_category", "vertical")
+            .agg(F.count(F.lit(1)).alias("copies")))
+    copies = F.coalesce("copies", F.lit(1))
     joined = (grouped.join(dims, "product_key", "left")
-              .join(first_party, "seller_id", "left")
               .join(pins, "dest_pincode", "left")
               .join(sources, "fc", "left")
-              .withColumns({"seller_type": seller_type,
-                            "week": block_week(F.col("sales_date")),
+              .withColumns({"week": block_week(F.col("sales_date")),
                             "month": month_name(F.col("sales_date"))}))
-    return (joined.groupBy(*FLOW_GROUP)
-            .agg(F.sum("units").alias("units"),
-                 F.sum("revenue").cast("decimal(28,2)").alias("revenue")))
+    return joined.select(*FLOW_GROUP, (F.col("units") * copies).alias("units"),
+                         (F.col("revenue") * copies).cast("decimal(28,2)").alias("revenue"))
 
 
 def zone_of(pincodes: DataFrame, as_column: str = "zone", clean: bool = True) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lossfall.operators import units
 from lossfall.plans import waterfall
+from lossfall.plans.reports import fulfillment_flows
 from lossfall.sources.schemas import FULFILL_UNITS
 
 
@@ -36,3 +37,10 @@ def test_the_bound_reaches_the_scan(spark, small_tables):
     with contextlib.redirect_stdout(text):
         waterfall.weekly_lane_units(spark, small_tables).explain("formatted")
     assert "GreaterThanOrEqual(ingest_ts,ScalarSubquery" in text.getvalue()
+
+
+def test_flows_group_units_without_titles(spark, small_tables):
+    """Titles and other attributes join finished groups, so that what a task keeps of a unit stays short."""
+    plan = fulfillment_flows(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line and "revenue" in line]
+    assert grouped and not any("title" in line for line in grouped)
